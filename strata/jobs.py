@@ -446,3 +446,122 @@ def pending_change_counts(spark, base, t1=CHANGES_FROM, t2=CHANGES_TO):
     from strata.operators.changes import pending_changes
 
     return pending_changes(raw_changes(_raw(spark, base), t1, t2))
+
+
+# ---------------------------------------------------------------- streams and incremental runs
+
+def _stream_dirs(spark, job: str, root=None, checkpoint=None) -> tuple[str, str]:
+    base = work_dir(spark, job)
+    return root or f"{base}/tables", checkpoint or f"{base}/checkpoint"
+
+
+def order_file_ingest_stream(spark, base, out=None, checkpoint=None, files_per_batch=None):
+    from strata.streaming.landed import ingest_order_files
+    from strata.streaming.runner import table_stream
+
+    _raw(spark, base)
+    out, checkpoint = _stream_dirs(spark, "order_file_ingest", out, checkpoint)
+    stream = table_stream(spark, base, "landing_files", files_per_batch=files_per_batch)
+    bronze, _ = ingest_order_files(stream, out, checkpoint)
+    if bronze is None:
+        return L.load_files(spark.createDataFrame([], schemas.LANDING_SCHEMA), "orders")
+    return bronze
+
+
+def incremental_orders_silver(spark, base, run_ts0=RUN_TS, root=None, checkpoint=None):
+    from strata.streaming.landed import incremental_orders_silver as run
+    from strata.streaming.runner import table_stream
+
+    raw = _raw(spark, base)
+    root, checkpoint = _stream_dirs(spark, "incremental_orders_silver", root, checkpoint)
+    return run(raw, table_stream(spark, base, "landing_files"), root, checkpoint, run_ts0)
+
+
+def incremental_customer_silver(spark, base, run_ts0=RUN_TS, root=None, checkpoint=None):
+    from strata.streaming.landed import incremental_customer_silver as run
+    from strata.streaming.runner import table_stream
+
+    raw = _raw(spark, base)
+    root, checkpoint = _stream_dirs(spark, "incremental_customer_silver", root, checkpoint)
+    return run(raw, table_stream(spark, base, "landing_files"), root, checkpoint, run_ts0)
+
+
+def incremental_lines_silver(spark, base, run_ts0=RUN_TS, root=None, checkpoint=None):
+    from strata.streaming.landed import incremental_lines_silver as run
+    from strata.streaming.runner import table_stream
+
+    raw = _raw(spark, base)
+    root, checkpoint = _stream_dirs(spark, "incremental_lines_silver", root, checkpoint)
+    return run(raw, table_stream(spark, base, "landing_files"), root, checkpoint, run_ts0)
+
+
+def incremental_customer_ltv(spark, base, as_of=AS_OF, run_ts0=RUN_TS, root=None, checkpoint=None):
+    from strata.streaming.landed import incremental_customer_ltv as run
+    from strata.streaming.runner import table_stream
+
+    raw = _raw(spark, base)
+    root, checkpoint = _stream_dirs(spark, "incremental_customer_ltv", root, checkpoint)
+    return run(raw, table_stream(spark, base, "landing_files"), root, checkpoint, as_of, run_ts0)
+
+
+def incremental_daily_sales(spark, base, run_ts0=RUN_TS, root=None, checkpoint=None):
+    from strata.streaming.landed import incremental_daily_sales as run
+    from strata.streaming.runner import table_stream
+
+    raw = _raw(spark, base)
+    root, checkpoint = _stream_dirs(spark, "incremental_daily_sales", root, checkpoint)
+    return run(raw, table_stream(spark, base, "landing_files"), root, checkpoint, run_ts0)
+
+
+def order_stream_to_silver(spark, base, root=None, checkpoint=None, files_per_batch=None):
+    from strata.streaming.exports import stream_orders_to_silver
+    from strata.streaming.runner import table_stream
+
+    _raw(spark, base)
+    root, checkpoint = _stream_dirs(spark, "order_stream_to_silver", root, checkpoint)
+    return stream_orders_to_silver(table_stream(spark, base, "order_header", files_per_batch=files_per_batch),
+                                   root, checkpoint)
+
+
+def customer_stream_to_silver(spark, base, root=None, checkpoint=None, files_per_batch=None):
+    from strata.streaming.exports import stream_customers_to_silver
+    from strata.streaming.runner import table_stream
+
+    raw = _raw(spark, base)
+    root, checkpoint = _stream_dirs(spark, "customer_stream_to_silver", root, checkpoint)
+    return stream_customers_to_silver(table_stream(spark, base, "cust_accounts", files_per_batch=files_per_batch),
+                                      raw.geo_nation, raw.geo_region, root, checkpoint)
+
+
+def line_stream_to_silver(spark, base, root=None, checkpoint=None, files_per_batch=None):
+    from strata.streaming.exports import stream_lines_to_silver
+    from strata.streaming.runner import table_stream
+
+    raw = _raw(spark, base)
+    root, checkpoint = _stream_dirs(spark, "line_stream_to_silver", root, checkpoint)
+    return stream_lines_to_silver(table_stream(spark, base, "order_line", files_per_batch=files_per_batch),
+                                  raw.part_catalog, raw.supplier_accounts, root, checkpoint)
+
+
+def streaming_daily_sales(spark, base, root=None, checkpoint=None, files_per_batch=None):
+    from strata.streaming.exports import stream_daily_sales
+    from strata.streaming.runner import table_stream
+
+    _raw(spark, base)
+    root, checkpoint = _stream_dirs(spark, "streaming_daily_sales", root, checkpoint)
+    return stream_daily_sales(table_stream(spark, base, "order_header", files_per_batch=files_per_batch),
+                              root, checkpoint)
+
+
+def hourly_refresh_cycle(spark, base, since=CHANGES_TO, until=LATER_TS, as_of=AS_OF, warehouse_root=None):
+    """One scheduled cycle: load the files landed in (``since``, ``until``]
+    into bronze beside the raw exports, count pending changes per table,
+    refresh each silver table that has any, then both gold tables.
+
+    Returns one row per table: ``table_name``, ``refreshed`` and the
+    ``row_count`` it holds after the cycle."""
+    from strata.plans.cycle import refresh_cycle
+
+    raw = _raw(spark, base)
+    root = warehouse_root or work_dir(spark, "warehouse")
+    return refresh_cycle(raw, Warehouse(spark, root), since, until, as_of)

@@ -7,7 +7,7 @@ them into a (possibly empty) silver table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
@@ -22,17 +22,22 @@ from strata.plans.current import (
 TS = "timestamp_ntz"
 
 
-def _ts(value) -> F.Column:
+def _ts(value) -> Column:
+    """A timestamp literal, or a column given as is (per-row batch times)."""
+    if isinstance(value, Column):
+        return value.cast(TS)
     return F.lit(value).cast(TS)
 
 
 # ---------------------------------------------------------------- orders
 
-def orders_silver(orders: DataFrame, run_ts) -> DataFrame:
+def orders_silver(orders: DataFrame, run_ts, last_updated_at=None, extra=()) -> DataFrame:
     """Silver rows of orders carrying the nine order columns and
     ``source_file``: readable status, date parts, priority rank, clerk number,
-    and both audit timestamps set to ``run_ts``."""
+    and audit timestamps (``first_loaded_at`` = ``run_ts``,
+    ``last_updated_at`` = ``last_updated_at`` or ``run_ts``)."""
     d = F.col("o_orderdate")
+    last = run_ts if last_updated_at is None else last_updated_at
     return orders.select(
         "o_orderkey", "o_custkey", "o_orderstatus",
         X.status_description("o_orderstatus").alias("o_orderstatus_desc"),
@@ -42,7 +47,8 @@ def orders_silver(orders: DataFrame, run_ts) -> DataFrame:
         "o_orderpriority", X.priority_rank("o_orderpriority").alias("o_priority_rank"),
         "o_clerk", X.clerk_id("o_clerk").alias("o_clerk_id"),
         "o_shippriority", "o_comment", "source_file",
-        _ts(run_ts).alias("first_loaded_at"), _ts(run_ts).alias("last_updated_at"),
+        _ts(run_ts).alias("first_loaded_at"), _ts(last).alias("last_updated_at"),
+        *extra,
     )
 
 
@@ -91,7 +97,8 @@ def upsert_loaded_orders(target: DataFrame, loaded: DataFrame, run_ts, marked: b
 
 # ---------------------------------------------------------------- customers
 
-def customer_silver(customers: DataFrame, geo_nation: DataFrame, geo_region: DataFrame, run_ts) -> DataFrame:
+def customer_silver(customers: DataFrame, geo_nation: DataFrame, geo_region: DataFrame, run_ts,
+                    extra=()) -> DataFrame:
     """Customers with nation and region names; customers whose nation key is
     NULL or unknown keep NULL names.  Text is copied unchanged."""
     nat = nations(geo_nation, ["n_nationkey", "n_name", "n_regionkey"])
@@ -106,6 +113,7 @@ def customer_silver(customers: DataFrame, geo_nation: DataFrame, geo_region: Dat
         F.col("r_name").alias("c_region_name"),
         "c_phone", "c_acctbal", "c_mktsegment", "c_comment",
         _ts(run_ts).alias("load_timestamp"),
+        *extra,
     )
 
 
@@ -128,7 +136,8 @@ def line_prices(ext, disc, tax):
     return net, final
 
 
-def lineitem_silver(lines: DataFrame, part_catalog: DataFrame, supplier_accounts: DataFrame, run_ts) -> DataFrame:
+def lineitem_silver(lines: DataFrame, part_catalog: DataFrame, supplier_accounts: DataFrame, run_ts,
+                    extra=()) -> DataFrame:
     """Lines with part name and type, supplier name, net and final price and
     ship delay (receipt minus commit, in days).
 
@@ -152,6 +161,7 @@ def lineitem_silver(lines: DataFrame, part_catalog: DataFrame, supplier_accounts
         net.alias("l_net_price"), final.alias("l_final_price"),
         F.datediff("l_receiptdate", "l_commitdate").cast("bigint").alias("l_ship_delay_days"),
         _ts(run_ts).alias("load_timestamp"),
+        *extra,
     )
 
 
