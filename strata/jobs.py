@@ -11,7 +11,6 @@ usually run with; pass others as keyword arguments.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +29,7 @@ from strata.sources import landing as L
 from strata.sources.tables import RawTables
 from strata.sources.warehouse import Warehouse, save_table
 
-AS_OF = dt.date(2025, 1, 1)
-RUN_TS = dt.datetime(2025, 1, 2, 0, 0, 0)
-LATER_TS = dt.datetime(2025, 4, 3, 0, 0, 0)
-CHANGES_FROM = dt.datetime(2024, 1, 1, 0, 0, 0)
-CHANGES_TO = dt.datetime(2025, 1, 1, 0, 0, 0)
+from strata.defaults import AS_OF, CHANGES_FROM, CHANGES_TO, LATER_TS, RUN_TS
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

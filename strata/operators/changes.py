@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata import schemas
+from strata.defaults import CHANGES_FROM, CHANGES_TO
 from strata.operators.versions import states_at
 
 
@@ -49,3 +51,43 @@ def pending_changes(changes: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("has_changes", F.col("changes_count") > 0)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def state_at_sql(table: str, keys, t: str) -> str:
+    part = ", ".join(keys)
+    filled = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return (f"(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {part} "
+            f"ORDER BY landed_at DESC, source_file DESC) AS _rn FROM {table} WHERE {filled} "
+            f"AND landed_at <= TIMESTAMP '{t}') WHERE _rn = 1)")
+
+
+def table_changes_sql(table: str, keys, columns, t1: str, t2: str) -> str:
+    payload = [c for c in columns if c not in keys]
+    on = " AND ".join(f"a.{k} = b.{k}" for k in keys)
+    differs = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in payload)
+    key_cols = ", ".join(f"coalesce(b.{k}, a.{k}) AS {k}" for k in keys)
+    return f"""
+SELECT {key_cols},
+  CASE WHEN a.{keys[0]} IS NULL THEN 'insert' WHEN b.{keys[0]} IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+  {', '.join(f'b.{c}' for c in payload)}
+FROM {state_at_sql(table, keys, t1)} a FULL OUTER JOIN {state_at_sql(table, keys, t2)} b ON {on}
+WHERE a.{keys[0]} IS NULL OR b.{keys[0]} IS NULL OR {differs}
+"""
+
+
+_T1, _T2 = (t.strftime("%Y-%m-%d %H:%M:%S") for t in (CHANGES_FROM, CHANGES_TO))
+
+ORDER_CHANGE_CAPTURE_SQL = table_changes_sql("order_header", ["o_orderkey"], schemas.ORDER_NAMES, _T1, _T2)
+
+
+def _count_sql(name, table, keys, columns):
+    return f"SELECT '{name}' AS table_name, count(*) AS changes_count, count(*) > 0 AS has_changes FROM ({table_changes_sql(table, keys, columns, _T1, _T2)})"
+
+
+PENDING_CHANGE_COUNTS_SQL = " UNION ALL ".join([
+    _count_sql("orders", "order_header", ["o_orderkey"], schemas.ORDER_NAMES),
+    _count_sql("customer", "cust_accounts", schemas.CUSTOMER_KEY, schemas.CUSTOMER_NAMES),
+    _count_sql("lineitem", "order_line", schemas.LINE_KEY, schemas.LINE_NAMES),
+])

@@ -47,3 +47,30 @@ def nations(geo_nation: DataFrame, columns: Sequence[str]) -> DataFrame:
 def regions(geo_region: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The 5-row region reference table, marked for broadcast."""
     return F.broadcast(geo_region.select(*columns))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Fragments shared by the reference statements of the jobs: the same
+# current-version rule written as a window, to check the aggregation above.
+
+def latest_rows_sql(table: str, keys: Sequence[str]) -> str:
+    part = ", ".join(keys)
+    filled = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return (f"(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {part} "
+            f"ORDER BY landed_at DESC, source_file DESC) AS _rn FROM {table} WHERE {filled}) WHERE _rn = 1)")
+
+
+CURRENT_ORDERS_SQL = latest_rows_sql("order_header", ["o_orderkey"])
+CURRENT_CUSTOMERS_SQL = latest_rows_sql("cust_accounts", ["c_custkey"])
+CURRENT_LINES_SQL = latest_rows_sql("order_line", ["l_orderkey", "l_linenumber"])
+DISTINCT_PARTS_SQL = "(SELECT DISTINCT * FROM part_catalog)"
+DISTINCT_SUPPLIERS_SQL = "(SELECT DISTINCT * FROM supplier_accounts)"
+DISTINCT_OFFERS_SQL = "(SELECT DISTINCT * FROM part_supply)"
+
+
+def mean_cents_sql(total: str, n: str, dtype: str = "DECIMAL(15,2)") -> str:
+    """Mean of a 2-place decimal sum rounded half away from zero to cents,
+    in integer arithmetic."""
+    cents = f"CAST(({total}) * 100 AS HUGEINT)"
+    return (f"CAST(CASE WHEN ({n}) > 0 THEN CAST(sign({cents}) * ((2 * abs({cents}) + ({n})) // (2 * ({n}))) "
+            f"AS DECIMAL(38,0)) * 0.01 END AS {dtype})")

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import expressions as X
-from strata.plans.current import current_customers, current_orders, distinct_suppliers, nations
+from strata.plans.current import (
+    CURRENT_CUSTOMERS_SQL, CURRENT_LINES_SQL, CURRENT_ORDERS_SQL,
+    current_customers, current_orders, distinct_suppliers, nations,
+)
+from strata.plans.gold import DAILY_SALES_SQL
+from strata.plans.masking import CUSTOMER_SENSITIVE_SQL
 
 
 def phone_validation(customers: DataFrame) -> DataFrame:
@@ -79,3 +84,86 @@ def shipment_distances(lineitem_silver: DataFrame, supplier_accounts: DataFrame,
     )
     return joined.select("l_orderkey", "l_linenumber", "supplier_nation", "customer_nation",
                          X.haversine_km("_slat", "_slon", "_clat", "_clon").alias("distance_km"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PHONE_VALIDATION_SQL = f"""
+SELECT c_custkey, c_phone, coalesce(regexp_full_match(c_phone, '[0-9]{{2}}-[0-9]{{3}}-[0-9]{{3}}-[0-9]{{4}}'), false)
+  AS is_valid_phone
+FROM {CURRENT_CUSTOMERS_SQL}
+"""
+
+PHONE_NORMALIZATION_SQL = f"""
+WITH c AS (SELECT c_custkey, c_phone, regexp_replace(c_phone, '[^0-9]', '', 'g') AS d FROM {CURRENT_CUSTOMERS_SQL})
+SELECT c_custkey, c_phone,
+  CASE WHEN c_phone IS NULL OR c_phone = '' THEN NULL
+       WHEN length(d) = 10 THEN '(' || substr(d, 1, 2) || ') ' || substr(d, 3, 3) || '-' || substr(d, 6, 5)
+       WHEN length(d) = 11 THEN '+' || substr(d, 1, 1) || ' (' || substr(d, 2, 2) || ') ' || substr(d, 4, 3) || '-'
+            || substr(d, 7, 5)
+       ELSE c_phone END AS formatted_phone
+FROM c
+"""
+
+EMAIL_VALIDATION_SQL = f"""
+SELECT c_custkey, email,
+  coalesce(regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{{2,}}'), false) AS is_valid_email
+FROM ({CUSTOMER_SENSITIVE_SQL})
+"""
+
+FORMATTED_DAILY_REVENUE_SQL = f"""
+SELECT summary_date, total_revenue, '$' || format('{{:,.2f}}', total_revenue) AS formatted_revenue
+FROM ({DAILY_SALES_SQL})
+"""
+
+ORDER_YEAR_QUARTERS_SQL = f"""
+SELECT o_orderkey, o_orderdate, CAST(year(o_orderdate) AS VARCHAR) || '-Q' || CAST(quarter(o_orderdate) AS VARCHAR)
+  AS year_quarter
+FROM {CURRENT_ORDERS_SQL}
+"""
+
+# amount / price is the discount itself, so the percentage is discount x 100.
+LINE_DISCOUNT_PERCENT_SQL = f"""
+SELECT l_orderkey, l_linenumber,
+  CASE WHEN l_extendedprice IS NULL OR l_extendedprice = 0 THEN NULL WHEN l_discount IS NULL THEN 0
+       ELSE CAST(l_discount * 100 AS DECIMAL(5,2)) END AS discount_percent
+FROM {CURRENT_LINES_SQL}
+"""
+
+
+def _hits_sql(words, text: str) -> str:
+    return " + ".join(f"(CASE WHEN contains({text}, '{w}') THEN 1 ELSE 0 END)" for w in words)
+
+
+ORDER_COMMENT_SENTIMENT_SQL = f"""
+WITH o AS (SELECT o_orderkey, o_comment, lower(o_comment) AS t FROM {CURRENT_ORDERS_SQL} WHERE o_comment IS NOT NULL)
+SELECT o_orderkey, o_comment,
+  CASE WHEN ({_hits_sql(X.POSITIVE_WORDS, 't')}) > ({_hits_sql(X.NEGATIVE_WORDS, 't')}) THEN 'POSITIVE'
+       WHEN ({_hits_sql(X.NEGATIVE_WORDS, 't')}) > ({_hits_sql(X.POSITIVE_WORDS, 't')}) THEN 'NEGATIVE'
+       ELSE 'NEUTRAL' END AS sentiment
+FROM o
+"""
+
+BALANCE_PROJECTION_SQL = f"""
+SELECT c_custkey, c_acctbal,
+  CASE WHEN c_acctbal IS NULL OR c_acctbal <= 0 THEN NULL
+       ELSE CAST(c_acctbal AS DOUBLE) * pow(1.0 + 0.05 / 12.0, 12.0 * 10.0) END AS future_value
+FROM {CURRENT_CUSTOMERS_SQL}
+"""
+
+SHIPMENT_DISTANCES_SQL = f"""
+WITH s AS (SELECT DISTINCT s_suppkey, s_nationkey FROM supplier_accounts),
+oc AS (SELECT o.o_orderkey, c.c_nationkey FROM {CURRENT_ORDERS_SQL} o
+       LEFT JOIN {CURRENT_CUSTOMERS_SQL} c ON o.o_custkey = c.c_custkey)
+SELECT l_orderkey, l_linenumber, supplier_nation, customer_nation,
+  2 * 6371.0 * asin(sqrt(CASE WHEN h > 1 THEN 1.0 ELSE h END))
+    AS distance_km
+FROM (SELECT l.l_orderkey, l.l_linenumber, sn.n_name AS supplier_nation, cn.n_name AS customer_nation,
+  pow(sin((radians(cn.n_lat) - radians(sn.n_lat)) / 2), 2)
+  + cos(radians(sn.n_lat)) * cos(radians(cn.n_lat)) * pow(sin((radians(cn.n_lon) - radians(sn.n_lon)) / 2), 2) AS h
+FROM {CURRENT_LINES_SQL} l
+LEFT JOIN s ON l.l_suppkey = s.s_suppkey
+LEFT JOIN oc ON l.l_orderkey = oc.o_orderkey
+LEFT JOIN geo_nation sn ON s.s_nationkey = sn.n_nationkey
+LEFT JOIN geo_nation cn ON oc.c_nationkey = cn.n_nationkey)
+"""

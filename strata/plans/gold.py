@@ -12,7 +12,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.defaults import AS_OF, date_sql
 from strata.functions import expressions as X
+from strata.plans.current import CURRENT_ORDERS_SQL, mean_cents_sql
+from strata.plans.silver import CUSTOMER_SILVER_SQL, RUN_TS_SQL
 
 GOLD_MONEY = "decimal(15,2)"
 
@@ -87,3 +90,38 @@ def daily_sales(orders_silver: DataFrame, run_ts) -> DataFrame:
         F.col("_max").cast(GOLD_MONEY).alias("max_order_value"),
         F.lit(run_ts).cast("timestamp_ntz").alias("load_timestamp"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+AS_OF_SQL = date_sql(AS_OF)
+
+# Lifetime value per silver customer over the current orders.
+CUSTOMER_LTV_SQL = f"""
+WITH c AS ({CUSTOMER_SILVER_SQL}),
+s AS (SELECT o_custkey, count(*) AS n, sum(o_totalprice) AS spent, count(o_totalprice) AS priced,
+        min(o_orderdate) AS first_d, max(o_orderdate) AS last_d
+      FROM {CURRENT_ORDERS_SQL} WHERE o_custkey IS NOT NULL GROUP BY o_custkey)
+SELECT c.c_custkey, c.c_name, c.c_nation_name, c.c_region_name, c.c_mktsegment,
+  coalesce(s.n, 0) AS total_orders, CAST(s.spent AS DECIMAL(15,2)) AS total_spent,
+  {mean_cents_sql('s.spent', 's.priced')} AS avg_order_value,
+  s.first_d AS first_order_date, s.last_d AS last_order_date,
+  datediff('day', s.first_d, s.last_d) AS customer_tenure_days,
+  CASE WHEN s.spent >= 500000 THEN 'VIP' WHEN s.spent >= 200000 THEN 'GOLD' WHEN s.spent >= 100000 THEN 'SILVER'
+       WHEN s.spent >= 50000 THEN 'BRONZE' ELSE 'STANDARD' END AS customer_tier,
+  s.last_d >= {AS_OF_SQL} - 90 AS is_active,
+  {RUN_TS_SQL} AS load_timestamp
+FROM c LEFT JOIN s ON c.c_custkey = s.o_custkey
+"""
+
+# Sales per order date over the current orders.
+DAILY_SALES_SQL = f"""
+SELECT o_orderdate AS summary_date, year(o_orderdate) AS order_year, month(o_orderdate) AS order_month,
+  quarter(o_orderdate) AS order_quarter, count(*) AS total_orders, count(DISTINCT o_custkey) AS total_customers,
+  CAST(sum(o_totalprice) AS DECIMAL(15,2)) AS total_revenue,
+  {mean_cents_sql('sum(o_totalprice)', 'count(o_totalprice)')} AS avg_order_value,
+  CAST(min(o_totalprice) AS DECIMAL(15,2)) AS min_order_value,
+  CAST(max(o_totalprice) AS DECIMAL(15,2)) AS max_order_value,
+  {RUN_TS_SQL} AS load_timestamp
+FROM {CURRENT_ORDERS_SQL}
+GROUP BY o_orderdate
+"""

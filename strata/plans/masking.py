@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import expressions as X
-from strata.plans.current import current_customers, nations, regions
+from strata.plans.current import CURRENT_CUSTOMERS_SQL, current_customers, nations, regions
 
 SENSITIVE_COLUMNS = ["c_custkey", "c_name", "c_address", "c_phone", "c_acctbal", "nation", "region",
                      "c_mktsegment", "email", "ssn_last_9"]
@@ -67,3 +67,22 @@ def apply_masks(df: DataFrame, role: str | None, bindings=None) -> DataFrame:
 
 def role_masked_customers(sensitive: DataFrame, role: str | None) -> DataFrame:
     return apply_masks(sensitive, role)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CUSTOMER_SENSITIVE_SQL = f"""
+SELECT c.c_custkey, c.c_name, c.c_address, c.c_phone, c.c_acctbal, n.n_name AS nation, r.r_name AS region,
+  c.c_mktsegment, 'customer_' || CAST(c.c_custkey AS VARCHAR) || '@company.com' AS email,
+  lpad(CAST(abs((CAST(c.c_custkey AS HUGEINT) * 123456789) % 1000000000) AS VARCHAR), 9, '0') AS ssn_last_9
+FROM {CURRENT_CUSTOMERS_SQL} c JOIN geo_nation n ON c.c_nationkey = n.n_nationkey
+JOIN geo_region r ON n.n_regionkey = r.r_regionkey
+"""
+
+# The sensitive table as the analyst role sees it.
+ANALYST_MASKED_CUSTOMERS_SQL = f"""
+SELECT c_custkey, c_name, '***MASKED***' AS c_address, '***-***-' || right(c_phone, 4) AS c_phone, c_acctbal,
+  nation, region, c_mktsegment, regexp_replace(email, '(.*?)@', '****@', 'g') AS email,
+  '******' || right(ssn_last_9, 3) AS ssn_last_9
+FROM ({CUSTOMER_SENSITIVE_SQL})
+"""

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from strata import schemas
 from strata.functions import expressions as X
 from strata.operators.distribution import value_distribution
+from strata.plans.gold import AS_OF_SQL
 from strata.plans.current import (
+    CURRENT_CUSTOMERS_SQL, CURRENT_LINES_SQL, CURRENT_ORDERS_SQL, DISTINCT_OFFERS_SQL, DISTINCT_PARTS_SQL,
+    DISTINCT_SUPPLIERS_SQL,
     current_customers, current_lines, current_orders, distinct_parts, distinct_suppliers,
     nations, regions,
 )
@@ -237,3 +240,100 @@ def table_sizes(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
     size_mb = F.round(F.col("bytes").cast("decimal(20,0)") / F.lit(1048576), 2).cast("double")
     return out.select("schema_name", "table_name", "row_count", "bytes", size_mb.alias("size_mb")).orderBy(
         F.col("bytes").desc(), "schema_name", "table_name")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _pct_sql(count: str, total: str) -> str:
+    """100 x count / total rounded half away from zero to 2 places."""
+    return f"CAST((2 * ({count}) * 10000 + ({total})) // (2 * ({total})) AS DOUBLE) / 100"
+
+
+def _distribution_sql(column: str, rows: str) -> str:
+    return (f"SELECT {column}, count(*) AS count, {_pct_sql('count(*)', 'sum(count(*)) OVER ()')} AS percentage "
+            f"FROM {rows} GROUP BY {column}")
+
+
+BRONZE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in schemas.RAW_TABLES)
+
+CUSTOMERS_BY_COUNTRY_SQL = f"""
+SELECT n.n_name AS country, r.r_name AS region, count(DISTINCT c.c_custkey) AS customer_count,
+  avg(c.c_acctbal) AS avg_account_balance, sum(c.c_acctbal) AS total_account_balance
+FROM {CURRENT_CUSTOMERS_SQL} c JOIN geo_nation n ON c.c_nationkey = n.n_nationkey
+JOIN geo_region r ON n.n_regionkey = r.r_regionkey
+GROUP BY n.n_name, r.r_name
+"""
+
+CUSTOMERS_BY_SEGMENT_SQL = f"""
+SELECT c_mktsegment, count(*) AS customer_count, avg(c_acctbal) AS avg_account_balance,
+  min(c_acctbal) AS min_account_balance, max(c_acctbal) AS max_account_balance
+FROM {CURRENT_CUSTOMERS_SQL} GROUP BY c_mktsegment
+"""
+
+ORDERS_BY_STATUS_SQL = f"""
+SELECT o_orderstatus,
+  CASE o_orderstatus WHEN 'F' THEN 'Final' WHEN 'O' THEN 'Ordered' WHEN 'P' THEN 'Pending' ELSE 'Unknown' END
+    AS status_description,
+  count(*) AS order_count, sum(o_totalprice) AS total_revenue, avg(o_totalprice) AS avg_order_value,
+  min(o_totalprice) AS min_order_value, max(o_totalprice) AS max_order_value
+FROM {CURRENT_ORDERS_SQL} GROUP BY o_orderstatus
+"""
+
+ORDERS_BY_QUARTER_SQL = f"""
+SELECT year(o_orderdate) AS order_year, quarter(o_orderdate) AS order_quarter, count(*) AS order_count,
+  count(DISTINCT o_custkey) AS unique_customers, sum(o_totalprice) AS total_revenue,
+  avg(o_totalprice) AS avg_order_value
+FROM {CURRENT_ORDERS_SQL} GROUP BY 1, 2
+"""
+
+TOP_PRODUCTS_BY_QUANTITY_SQL = f"""
+SELECT p.p_name AS product_name, p.p_brand AS brand, p.p_type AS type, sum(l.l_quantity) AS total_quantity_sold,
+  count(DISTINCT l.l_orderkey) AS order_count, sum(l.l_extendedprice) AS total_revenue
+FROM {CURRENT_LINES_SQL} l JOIN {DISTINCT_PARTS_SQL} p ON l.l_partkey = p.p_partkey
+GROUP BY 1, 2, 3
+ORDER BY total_quantity_sold DESC NULLS LAST, product_name ASC NULLS LAST, brand ASC NULLS LAST, type ASC NULLS LAST
+LIMIT 10
+"""
+
+TOP_SUPPLIERS_BY_REVENUE_SQL = f"""
+SELECT s.s_name AS supplier_name, n.n_name AS nation, count(DISTINCT l.l_orderkey) AS order_count,
+  sum(l.l_extendedprice) AS total_revenue, avg(ps.ps_supplycost) AS avg_supply_cost
+FROM {CURRENT_LINES_SQL} l
+JOIN {DISTINCT_SUPPLIERS_SQL} s ON l.l_suppkey = s.s_suppkey
+JOIN geo_nation n ON s.s_nationkey = n.n_nationkey
+JOIN {DISTINCT_OFFERS_SQL} ps ON l.l_partkey = ps.ps_partkey AND l.l_suppkey = ps.ps_suppkey
+GROUP BY 1, 2
+ORDER BY total_revenue DESC NULLS LAST, supplier_name ASC NULLS LAST, nation ASC NULLS LAST
+LIMIT 10
+"""
+
+TOP_RECENT_CUSTOMERS_SQL = f"""
+SELECT c.c_name AS customer_name, n.n_name AS nation, count(DISTINCT o.o_orderkey) AS total_orders,
+  sum(o.o_totalprice) AS total_revenue, avg(o.o_totalprice) AS avg_order_value
+FROM {CURRENT_ORDERS_SQL} o JOIN {CURRENT_CUSTOMERS_SQL} c ON o.o_custkey = c.c_custkey
+JOIN geo_nation n ON c.c_nationkey = n.n_nationkey
+WHERE o.o_orderdate >= {AS_OF_SQL} - INTERVAL 2 YEAR
+GROUP BY 1, 2
+HAVING sum(o.o_totalprice) > 100000
+ORDER BY total_revenue DESC NULLS LAST, customer_name ASC NULLS LAST, nation ASC NULLS LAST
+LIMIT 100
+"""
+
+TOP_RECENT_PRODUCT_SUPPLIERS_SQL = f"""
+SELECT p.p_name AS product_name, p.p_brand AS brand, s.s_name AS supplier_name, n.n_name AS supplier_nation,
+  sum(l.l_quantity) AS total_quantity, sum(l.l_extendedprice) AS total_revenue
+FROM {CURRENT_ORDERS_SQL} o JOIN {CURRENT_LINES_SQL} l ON o.o_orderkey = l.l_orderkey
+JOIN {DISTINCT_PARTS_SQL} p ON l.l_partkey = p.p_partkey
+JOIN {DISTINCT_SUPPLIERS_SQL} s ON l.l_suppkey = s.s_suppkey
+JOIN geo_nation n ON s.s_nationkey = n.n_nationkey
+WHERE o.o_orderdate >= {AS_OF_SQL} - INTERVAL 1 YEAR
+GROUP BY 1, 2, 3, 4
+ORDER BY total_revenue DESC NULLS LAST, product_name ASC NULLS LAST, brand ASC NULLS LAST,
+  supplier_name ASC NULLS LAST, supplier_nation ASC NULLS LAST
+LIMIT 50
+"""
+
+ORDER_STATUS_DISTRIBUTION_SQL = _distribution_sql("o_orderstatus", CURRENT_ORDERS_SQL)
+SEGMENT_DISTRIBUTION_SQL = _distribution_sql("c_mktsegment", CURRENT_CUSTOMERS_SQL)
+PRIORITY_DISTRIBUTION_SQL = _distribution_sql("o_orderpriority", CURRENT_ORDERS_SQL)

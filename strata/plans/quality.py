@@ -143,3 +143,49 @@ def text_length_violations(tables: dict[str, DataFrame], widths=None) -> DataFra
                      F.lit(w).cast("int").alias("max_width"), F.col(f"_v{i}").cast("bigint").alias("violation_count"))
             for i, (c, w) in enumerate(cols)])).alias("_r")).select("_r.*"))
     return _union(parts)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"count(*) AS total_rows FROM {t}"
+    for t, cols in NULL_CHECKED.items() for c in cols)
+
+DUPLICATE_ORDER_KEYS_SQL = ("SELECT o_orderkey, count(*) AS duplicate_count FROM order_header "
+                            "GROUP BY o_orderkey HAVING count(*) > 1")
+DUPLICATE_CUSTOMER_KEYS_SQL = ("SELECT c_custkey, count(*) AS duplicate_count FROM cust_accounts "
+                               "GROUP BY c_custkey HAVING count(*) > 1")
+DUPLICATE_LINE_KEYS_SQL = ("SELECT l_orderkey, l_linenumber, count(*) AS duplicate_count FROM order_line "
+                           "GROUP BY l_orderkey, l_linenumber HAVING count(*) > 1")
+
+ORPHAN_COUNTS_SQL = """
+SELECT 'ORDERS with invalid CUSTKEY' AS check_type, count(*) AS violation_count FROM order_header o
+  WHERE NOT EXISTS (SELECT 1 FROM cust_accounts c WHERE c.c_custkey = o.o_custkey)
+UNION ALL SELECT 'LINEITEM with invalid ORDERKEY', count(*) FROM order_line l
+  WHERE NOT EXISTS (SELECT 1 FROM order_header o WHERE o.o_orderkey = l.l_orderkey)
+UNION ALL SELECT 'LINEITEM with invalid PARTKEY', count(*) FROM order_line l
+  WHERE NOT EXISTS (SELECT 1 FROM part_catalog p WHERE p.p_partkey = l.l_partkey)
+UNION ALL SELECT 'CUSTOMER with invalid NATIONKEY', count(*) FROM cust_accounts c
+  WHERE NOT EXISTS (SELECT 1 FROM geo_nation n WHERE n.n_nationkey = c.c_nationkey)
+"""
+
+RANGE_VIOLATIONS_SQL = """
+SELECT 'ORDERS with negative TOTALPRICE' AS check_type, count(*) AS violation_count FROM order_header
+  WHERE o_totalprice < 0
+UNION ALL SELECT 'LINEITEM with negative QUANTITY', count(*) FROM order_line WHERE l_quantity < 0
+UNION ALL SELECT 'LINEITEM with negative EXTENDEDPRICE', count(*) FROM order_line WHERE l_extendedprice < 0
+UNION ALL SELECT 'LINEITEM with DISCOUNT < 0 or > 1', count(*) FROM order_line WHERE l_discount < 0 OR l_discount > 1
+"""
+
+SHIP_BEFORE_ORDER_SQL = """
+SELECT 'LINEITEM with SHIPDATE before ORDERDATE' AS check_type, count(*) AS violation_count
+FROM order_line l JOIN order_header o ON l.l_orderkey = o.o_orderkey WHERE l.l_shipdate < o.o_orderdate
+"""
+
+DATA_QUALITY_REPORT_SQL = f"{ORPHAN_COUNTS_SQL} UNION ALL {RANGE_VIOLATIONS_SQL} UNION ALL {SHIP_BEFORE_ORDER_SQL}"
+
+TEXT_LENGTH_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {w} AS max_width, "
+    f"count(*) FILTER (WHERE length({c}) > {w}) AS violation_count FROM {t}"
+    for t, cols in schemas.TEXT_WIDTHS.items() for c, w in cols)

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
+from strata.defaults import RUN_TS, ts_sql
 from strata.functions import expressions as X
 from strata.operators.merge import marked_upsert, upsert, upsert_counts
 from strata.operators.versions import latest_versions
 from strata.plans.current import (
+    CURRENT_CUSTOMERS_SQL, CURRENT_LINES_SQL, CURRENT_ORDERS_SQL,
     current_customers, current_lines, current_orders, distinct_parts, distinct_suppliers,
     nations, regions,
 )
@@ -171,3 +173,51 @@ def refresh_lineitem_silver(order_line: DataFrame, part_catalog: DataFrame, supp
     if target is None:
         target = empty_like(order_line.sparkSession, source)
     return upsert(target, source, schemas.LINE_KEY)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+RUN_TS_SQL = ts_sql(RUN_TS)
+
+# Orders silver from the current orders, upserted into an empty table.
+ORDERS_SILVER_SQL = f"""
+SELECT o_orderkey, o_custkey, o_orderstatus,
+  CASE o_orderstatus WHEN 'F' THEN 'Final' WHEN 'O' THEN 'Ordered' WHEN 'P' THEN 'Pending' ELSE 'Unknown' END
+    AS o_orderstatus_desc,
+  o_totalprice, o_orderdate, year(o_orderdate) AS o_order_year, month(o_orderdate) AS o_order_month,
+  quarter(o_orderdate) AS o_order_quarter, o_orderpriority,
+  CASE WHEN o_orderpriority = '1-URGENT' THEN 1 WHEN o_orderpriority = '2-HIGH' THEN 2
+       WHEN o_orderpriority = '3-MEDIUM' THEN 3 WHEN o_orderpriority LIKE '4-NOT%SPECIFIED' THEN 4
+       WHEN o_orderpriority = '5-LOW' THEN 5 ELSE 0 END AS o_priority_rank,
+  o_clerk, TRY_CAST(replace(o_clerk, 'Clerk#', '') AS INTEGER) AS o_clerk_id,
+  o_shippriority, o_comment, source_file,
+  {RUN_TS_SQL} AS first_loaded_at, {RUN_TS_SQL} AS last_updated_at
+FROM {CURRENT_ORDERS_SQL}
+"""
+
+# Customer silver: current customers with nation and region names.
+CUSTOMER_SILVER_SQL = f"""
+SELECT c.c_custkey, c.c_name, c.c_address, c.c_nationkey, n.n_name AS c_nation_name,
+  n.n_regionkey AS c_regionkey, r.r_name AS c_region_name, c.c_phone, c.c_acctbal, c.c_mktsegment,
+  c.c_comment, {RUN_TS_SQL} AS load_timestamp
+FROM {CURRENT_CUSTOMERS_SQL} c
+LEFT JOIN geo_nation n ON c.c_nationkey = n.n_nationkey
+LEFT JOIN geo_region r ON n.n_regionkey = r.r_regionkey
+"""
+
+# Line silver: current lines with part and supplier names, prices, delay.
+LINEITEM_SILVER_SQL = f"""
+SELECT l.l_orderkey, l.l_linenumber, l.l_partkey, p.p_name AS l_part_name, p.p_type AS l_part_type,
+  l.l_suppkey, s.s_name AS l_supplier_name, l.l_quantity, l.l_extendedprice, l.l_discount, l.l_tax,
+  l.l_returnflag, l.l_linestatus, l.l_shipdate, l.l_commitdate, l.l_receiptdate, l.l_shipinstruct,
+  l.l_shipmode, l.l_comment,
+  CAST(round(l.l_extendedprice * (1 - l.l_discount), 2) AS DECIMAL(12,2)) AS l_net_price,
+  CAST(round(l.l_extendedprice * (1 - l.l_discount) * (1 + l.l_tax), 2) AS DECIMAL(12,2)) AS l_final_price,
+  datediff('day', l.l_commitdate, l.l_receiptdate) AS l_ship_delay_days,
+  {RUN_TS_SQL} AS load_timestamp
+FROM {CURRENT_LINES_SQL} l
+LEFT JOIN (SELECT DISTINCT p_partkey, p_name, p_type FROM part_catalog) p ON l.l_partkey = p.p_partkey
+LEFT JOIN (SELECT DISTINCT s_suppkey, s_name FROM supplier_accounts) s ON l.l_suppkey = s.s_suppkey
+"""
+
+# The current orders, all eleven raw columns.
+LATEST_ORDER_VERSIONS_SQL = f"SELECT * FROM {CURRENT_ORDERS_SQL}"
