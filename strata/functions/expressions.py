@@ -171,6 +171,11 @@ ADMIN_ROLES = ("admin",)
 ANALYST_ROLES = ("analyst",)
 
 
+def _masked() -> Column:
+    """The mask text, typed as a nullable string like the column it hides."""
+    return F.nullif(F.lit(MASKED), F.lit(None).cast("string"))
+
+
 def _role_kind(role: str | None) -> str:
     r = (role or "").strip().lower()
     if r in ADMIN_ROLES:
@@ -186,7 +191,7 @@ def mask_email(email, role: str | None) -> Column:
         return e
     if kind == "analyst":
         return F.regexp_replace(e, r"(.*?)@", "****@")
-    return F.lit(MASKED)
+    return _masked()
 
 
 def mask_phone(phone, role: str | None) -> Column:
@@ -195,7 +200,7 @@ def mask_phone(phone, role: str | None) -> Column:
         return p
     if kind == "analyst":
         return F.concat(F.lit("***-***-"), F.right(p, F.lit(4)))
-    return F.lit(MASKED)
+    return _masked()
 
 
 def mask_ssn(ssn, role: str | None) -> Column:
@@ -204,7 +209,7 @@ def mask_ssn(ssn, role: str | None) -> Column:
         return s
     if kind == "analyst":
         return F.concat(F.lit("******"), F.right(s, F.lit(3)))
-    return F.lit(MASKED)
+    return _masked()
 
 
 def mask_balance(balance, role: str | None, dtype: str = "decimal(12,2)") -> Column:
@@ -218,4 +223,4 @@ def mask_address(address, role: str | None) -> Column:
     a, kind = col(address), _role_kind(role)
     if kind == "admin":
         return a
-    return F.lit(MASKED)
+    return _masked()

@@ -143,6 +143,10 @@ def landing_file_inventory(spark, base):
     return L.file_inventory(_raw(spark, base).landing_files)
 
 
+def load_reconciliation(spark, base):
+    return L.load_reconciliation(_raw(spark, base).landing_files)
+
+
 def orders_silver_upsert_from_files(spark, base, run_ts0=RUN_TS, run_ts1=LATER_TS):
     raw = _raw(spark, base)
     target = S.refresh_orders_silver(raw.order_header, run_ts0)

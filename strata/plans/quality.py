@@ -63,11 +63,15 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def orphan_count(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose foreign key matches no parent key (NULL matches
-    nothing, so it counts).  Parent keys are reduced to distinct values
-    first, so the anti join probes each key once."""
+    nothing, so it counts).
+
+    Child rows are first counted per foreign-key value, so a value held by
+    many rows (NULL included) becomes one row before any join, and the anti
+    join probes each distinct value once against the distinct parent keys."""
     keys = parent.select(F.col(pk).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
-    return child.select(fk).join(keys, F.col(fk) == F.col("_pk"), "left_anti").agg(
-        F.count(F.lit(1)).alias("violation_count"))
+    per_value = child.groupBy(F.col(fk).alias("_fk")).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_value.join(keys, F.col("_fk") == F.col("_pk"), "left_anti").agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("violation_count"))
 
 
 def orphan_counts(order_header: DataFrame, cust_accounts: DataFrame, order_line: DataFrame,

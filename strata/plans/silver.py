@@ -58,8 +58,10 @@ def orders_silver(orders: DataFrame, run_ts, last_updated_at=None, extra=()) ->
 ORDERS_KEEP = ("source_file", "first_loaded_at")
 
 
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
+def empty_like(df: DataFrame) -> DataFrame:
+    """An empty table with the columns of ``df``.  ``limit(0)`` becomes an
+    empty relation in the optimizer, so a merge into it plans as an insert."""
+    return df.limit(0)
 
 
 def refresh_orders_silver(order_header: DataFrame, run_ts, target: DataFrame | None = None) -> DataFrame:
@@ -70,7 +72,7 @@ def refresh_orders_silver(order_header: DataFrame, run_ts, target: DataFrame | N
 def _orders_merge_inputs(order_header, run_ts, target):
     source = orders_silver(current_orders(order_header, schemas.ORDER_NAMES + ["source_file", "landed_at"]), run_ts)
     if target is None:
-        target = empty_like(order_header.sparkSession, source)
+        target = empty_like(source)
     return target, source
 
 
@@ -123,7 +125,7 @@ def refresh_customer_silver(cust_accounts: DataFrame, geo_nation: DataFrame, geo
                             target: DataFrame | None = None) -> DataFrame:
     source = customer_silver(current_customers(cust_accounts, schemas.CUSTOMER_NAMES), geo_nation, geo_region, run_ts)
     if target is None:
-        target = empty_like(cust_accounts.sparkSession, source)
+        target = empty_like(source)
     return upsert(target, source, schemas.CUSTOMER_KEY)
 
 
@@ -171,7 +173,7 @@ def refresh_lineitem_silver(order_line: DataFrame, part_catalog: DataFrame, supp
                             target: DataFrame | None = None) -> DataFrame:
     source = lineitem_silver(current_lines(order_line, schemas.LINE_NAMES), part_catalog, supplier_accounts, run_ts)
     if target is None:
-        target = empty_like(order_line.sparkSession, source)
+        target = empty_like(source)
     return upsert(target, source, schemas.LINE_KEY)
 
 

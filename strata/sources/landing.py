@@ -206,6 +206,17 @@ def reconcile_loads(landing: DataFrame, loaded: DataFrame, target_table: str) ->
     inv = file_inventory(landing.filter(F.col("target_table") == target_table))
     rows = loaded.groupBy("source_file").agg(F.count(F.lit(1)).alias("loaded_rows"))
     joined = inv.join(rows, inv["file_name"] == rows["source_file"], "left")
-    return joined.select("file_name", "data_records",
+    return joined.select("file_name", "target_table", "landed_at", "data_records",
                          F.coalesce(F.col("loaded_rows"), F.lit(0)).alias("loaded_rows"),
                          (F.coalesce(F.col("loaded_rows"), F.lit(0)) == F.col("data_records")).alias("complete"))
+
+
+def load_reconciliation(landing: DataFrame, target_tables=("orders", "lineitem", "customer")) -> DataFrame:
+    """Every landed file with its data records, the bronze rows its load
+    produced and whether the load kept the file whole (a rejected file
+    loads 0 rows and is not complete unless it had no records)."""
+    parts = [reconcile_loads(landing, load_files(landing, t), t) for t in target_tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
