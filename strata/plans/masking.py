@@ -86,3 +86,35 @@ SELECT c_custkey, c_name, '***MASKED***' AS c_address, '***-***-' || right(c_pho
   '******' || right(ssn_last_9, 3) AS ssn_last_9
 FROM ({CUSTOMER_SENSITIVE_SQL})
 """
+
+
+# ---------------------------------------------------------------- masked view for SQL users
+
+ROLE_VARIABLE = "strata_role"
+
+
+def _case(column: str, admin: str, analyst: str, other: str) -> str:
+    role = f"lower(trim(coalesce({ROLE_VARIABLE}, '')))"
+    return (f"CASE WHEN {role} = 'admin' THEN {admin} WHEN {role} = 'analyst' THEN {analyst} "
+            f"ELSE {other} END AS {column}")
+
+
+def register_masked_view(spark, sensitive: DataFrame, view: str = "customer_sensitive_masked",
+                         default_role: str = "viewer") -> str:
+    """Register ``view`` over the sensitive table for SQL users: it masks by
+    the session variable ``strata_role`` (set with ``SET VAR strata_role =
+    'analyst'``), applying the same rules as :func:`apply_masks`."""
+    base = f"{view}_source"
+    sensitive.createOrReplaceTempView(base)
+    spark.sql(f"DECLARE OR REPLACE VARIABLE {ROLE_VARIABLE} STRING DEFAULT '{default_role}'")
+    masked = "'***MASKED***'"
+    cols = {
+        "email": _case("email", "email", "regexp_replace(email, '(.*?)@', '****@')", masked),
+        "c_phone": _case("c_phone", "c_phone", "concat('***-***-', right(c_phone, 4))", masked),
+        "ssn_last_9": _case("ssn_last_9", "ssn_last_9", "concat('******', right(ssn_last_9, 3))", masked),
+        "c_acctbal": _case("c_acctbal", "c_acctbal", "c_acctbal", "CAST(round(c_acctbal, -3) AS DECIMAL(12,2))"),
+        "c_address": _case("c_address", "c_address", masked, masked),
+    }
+    select = ", ".join(cols.get(c, c) for c in sensitive.columns)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT {select} FROM {base}")
+    return view

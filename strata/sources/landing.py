@@ -86,6 +86,11 @@ def read_landing_dir(spark: SparkSession, path: str, target_table: str, glob: st
     )
 
 
+def load_csv_folder(spark: SparkSession, path: str, target_table: str, glob: str = "*.csv") -> DataFrame:
+    """Typed bronze rows of the accepted CSV files of one folder."""
+    return load_files(read_landing_dir(spark, path, target_table, glob), target_table)
+
+
 def _records(content: Column) -> Column:
     """Array of record texts after the header, CR stripped."""
     text = F.make_valid_utf8(content.cast("string"))

@@ -123,3 +123,19 @@ def test_identity_number(spark):
     got = [r[0] for r in df.select(identity_number("k")).collect()]
     assert got[:4] == ["000000000", "123456789", "111111101", "370370367"]
     assert got[4] == f"{(9_000_000_000_000 * 123456789) % 10**9:09d}"
+
+
+def test_masked_view_follows_session_role(spark):
+    from strata.plans.masking import apply_masks, register_masked_view
+
+    # Made-up contact details for the test.
+    df = spark.createDataFrame(
+        [(1, "customer_1@company.com", "25-989-741-2988", "123456789", Decimal("2500.00"), "2 Market Street"),
+         (2, None, None, None, None, None)],
+        "c_custkey bigint, email string, c_phone string, ssn_last_9 string, c_acctbal decimal(12,2), "
+        "c_address string")
+    view = register_masked_view(spark, df)
+    for role in ("admin", "analyst", "viewer"):
+        spark.sql(f"SET VAR strata_role = '{role}'")
+        got = sorted(tuple(r) for r in spark.sql(f"SELECT * FROM {view}").collect())
+        assert got == sorted(tuple(r) for r in apply_masks(df, role).collect()), role

@@ -175,3 +175,17 @@ def test_load_reconciliation(spark):
             assert r.loaded_rows == 0
         else:
             assert r.complete and r.loaded_rows == r.data_records
+
+
+def test_load_csv_folder_matches_landing_table(spark, scratch):
+    import os
+
+    rows = [r for r in landing_rows("sf0.01") if r[1] == "orders"]
+    for name, _, _, content in rows:
+        with open(os.path.join(scratch, os.path.basename(name)), "wb") as f:
+            f.write(content)
+    got = L.load_csv_folder(spark, scratch, "orders")
+    expected, _ = brute_force(rows, "orders")
+    assert got.count() == len(expected)
+    keys = sorted((os.path.basename(r.source_file), r.record_no, r.o_orderkey) for r in got.collect())
+    assert keys == sorted((os.path.basename(r[0]), r[1], r[3]) for r in expected)
