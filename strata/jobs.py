@@ -17,19 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
+from strata.defaults import AS_OF, CHANGES_FROM, CHANGES_TO, LATER_TS, RUN_TS
+from strata.operators.changes import pending_changes, table_changes
+from strata.operators.merge import upsert_counts
 from strata.plans import analytics as A
 from strata.plans import enrich as E
 from strata.plans import gold as G
 from strata.plans import layers, masking, profiling as P, quality as Q, reports as R
 from strata.plans import silver as S
-from strata.plans.current import current_customers, current_lines, current_orders
-from strata.operators.versions import latest_versions
+from strata.plans.current import current_customers, current_orders
+from strata.plans.cycle import refresh_cycle
 from strata.session import checkpoint_root, tune
 from strata.sources import landing as L
 from strata.sources.tables import RawTables
 from strata.sources.warehouse import Warehouse, save_table
-
-from strata.defaults import AS_OF, CHANGES_FROM, CHANGES_TO, LATER_TS, RUN_TS
+from strata.streaming import exports, landed
+from strata.streaming.runner import table_stream
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
@@ -154,8 +157,6 @@ def orders_silver_upsert_from_files(spark, base, run_ts0=RUN_TS, run_ts1=LATER_T
 
 
 def upsert_row_counts(spark, base, run_ts0=RUN_TS, run_ts1=LATER_TS):
-    from strata.operators.merge import upsert_counts
-
     raw = _raw(spark, base)
     target = S.refresh_orders_silver(raw.order_header, run_ts0)
     return upsert_counts(S.upsert_loaded_orders(target, L.load_files(raw.landing_files, "orders"), run_ts1, marked=True))
@@ -425,14 +426,11 @@ def analytics_batch_run(spark, base, as_of=AS_OF, run_ts=RUN_TS, out_root=None):
 # ---------------------------------------------------------------- change capture
 
 def order_change_capture(spark, base, t1=CHANGES_FROM, t2=CHANGES_TO):
-    from strata.operators.changes import table_changes
-
     return table_changes(_raw(spark, base).order_header, schemas.ORDER_KEY, schemas.ORDER_NAMES, t1, t2)
 
 
 def raw_changes(raw: RawTables, t1, t2) -> dict[str, DataFrame]:
     """Changes of the three exported tables between two instants."""
-    from strata.operators.changes import table_changes
 
     return {
         "orders": table_changes(raw.order_header, schemas.ORDER_KEY, schemas.ORDER_NAMES, t1, t2),
@@ -442,8 +440,6 @@ def raw_changes(raw: RawTables, t1, t2) -> dict[str, DataFrame]:
 
 
 def pending_change_counts(spark, base, t1=CHANGES_FROM, t2=CHANGES_TO):
-    from strata.operators.changes import pending_changes
-
     return pending_changes(raw_changes(_raw(spark, base), t1, t2))
 
 
@@ -455,101 +451,71 @@ def _stream_dirs(spark, job: str, root=None, checkpoint=None) -> tuple[str, str]
 
 
 def order_file_ingest_stream(spark, base, out=None, checkpoint=None, files_per_batch=None):
-    from strata.streaming.landed import ingest_order_files
-    from strata.streaming.runner import table_stream
-
     _raw(spark, base)
     out, checkpoint = _stream_dirs(spark, "order_file_ingest", out, checkpoint)
     stream = table_stream(spark, base, "landing_files", files_per_batch=files_per_batch)
-    bronze, _ = ingest_order_files(stream, out, checkpoint)
+    bronze, _ = landed.ingest_order_files(stream, out, checkpoint)
     if bronze is None:
         return L.load_files(spark.createDataFrame([], schemas.LANDING_SCHEMA), "orders")
     return bronze
 
 
 def incremental_orders_silver(spark, base, run_ts0=RUN_TS, root=None, checkpoint=None):
-    from strata.streaming.landed import incremental_orders_silver as run
-    from strata.streaming.runner import table_stream
-
     raw = _raw(spark, base)
     root, checkpoint = _stream_dirs(spark, "incremental_orders_silver", root, checkpoint)
-    return run(raw, table_stream(spark, base, "landing_files"), root, checkpoint, run_ts0)
+    return landed.incremental_orders_silver(raw, table_stream(spark, base, "landing_files"), root, checkpoint, run_ts0)
 
 
 def incremental_customer_silver(spark, base, run_ts0=RUN_TS, root=None, checkpoint=None):
-    from strata.streaming.landed import incremental_customer_silver as run
-    from strata.streaming.runner import table_stream
-
     raw = _raw(spark, base)
     root, checkpoint = _stream_dirs(spark, "incremental_customer_silver", root, checkpoint)
-    return run(raw, table_stream(spark, base, "landing_files"), root, checkpoint, run_ts0)
+    return landed.incremental_customer_silver(raw, table_stream(spark, base, "landing_files"), root, checkpoint, run_ts0)
 
 
 def incremental_lines_silver(spark, base, run_ts0=RUN_TS, root=None, checkpoint=None):
-    from strata.streaming.landed import incremental_lines_silver as run
-    from strata.streaming.runner import table_stream
-
     raw = _raw(spark, base)
     root, checkpoint = _stream_dirs(spark, "incremental_lines_silver", root, checkpoint)
-    return run(raw, table_stream(spark, base, "landing_files"), root, checkpoint, run_ts0)
+    return landed.incremental_lines_silver(raw, table_stream(spark, base, "landing_files"), root, checkpoint, run_ts0)
 
 
 def incremental_customer_ltv(spark, base, as_of=AS_OF, run_ts0=RUN_TS, root=None, checkpoint=None):
-    from strata.streaming.landed import incremental_customer_ltv as run
-    from strata.streaming.runner import table_stream
-
     raw = _raw(spark, base)
     root, checkpoint = _stream_dirs(spark, "incremental_customer_ltv", root, checkpoint)
-    return run(raw, table_stream(spark, base, "landing_files"), root, checkpoint, as_of, run_ts0)
+    return landed.incremental_customer_ltv(raw, table_stream(spark, base, "landing_files"), root, checkpoint, as_of, run_ts0)
 
 
 def incremental_daily_sales(spark, base, run_ts0=RUN_TS, root=None, checkpoint=None):
-    from strata.streaming.landed import incremental_daily_sales as run
-    from strata.streaming.runner import table_stream
-
     raw = _raw(spark, base)
     root, checkpoint = _stream_dirs(spark, "incremental_daily_sales", root, checkpoint)
-    return run(raw, table_stream(spark, base, "landing_files"), root, checkpoint, run_ts0)
+    return landed.incremental_daily_sales(raw, table_stream(spark, base, "landing_files"), root, checkpoint, run_ts0)
 
 
 def order_stream_to_silver(spark, base, root=None, checkpoint=None, files_per_batch=None):
-    from strata.streaming.exports import stream_orders_to_silver
-    from strata.streaming.runner import table_stream
-
     _raw(spark, base)
     root, checkpoint = _stream_dirs(spark, "order_stream_to_silver", root, checkpoint)
-    return stream_orders_to_silver(table_stream(spark, base, "order_header", files_per_batch=files_per_batch),
-                                   root, checkpoint)
+    stream = table_stream(spark, base, "order_header", files_per_batch=files_per_batch)
+    return exports.stream_orders_to_silver(stream, root, checkpoint)
 
 
 def customer_stream_to_silver(spark, base, root=None, checkpoint=None, files_per_batch=None):
-    from strata.streaming.exports import stream_customers_to_silver
-    from strata.streaming.runner import table_stream
-
     raw = _raw(spark, base)
     root, checkpoint = _stream_dirs(spark, "customer_stream_to_silver", root, checkpoint)
-    return stream_customers_to_silver(table_stream(spark, base, "cust_accounts", files_per_batch=files_per_batch),
-                                      raw.geo_nation, raw.geo_region, root, checkpoint)
+    stream = table_stream(spark, base, "cust_accounts", files_per_batch=files_per_batch)
+    return exports.stream_customers_to_silver(stream, raw.geo_nation, raw.geo_region, root, checkpoint)
 
 
 def line_stream_to_silver(spark, base, root=None, checkpoint=None, files_per_batch=None):
-    from strata.streaming.exports import stream_lines_to_silver
-    from strata.streaming.runner import table_stream
-
     raw = _raw(spark, base)
     root, checkpoint = _stream_dirs(spark, "line_stream_to_silver", root, checkpoint)
-    return stream_lines_to_silver(table_stream(spark, base, "order_line", files_per_batch=files_per_batch),
-                                  raw.part_catalog, raw.supplier_accounts, root, checkpoint)
+    stream = table_stream(spark, base, "order_line", files_per_batch=files_per_batch)
+    return exports.stream_lines_to_silver(stream, raw.part_catalog, raw.supplier_accounts, root, checkpoint)
 
 
 def streaming_daily_sales(spark, base, root=None, checkpoint=None, files_per_batch=None):
-    from strata.streaming.exports import stream_daily_sales
-    from strata.streaming.runner import table_stream
-
     _raw(spark, base)
     root, checkpoint = _stream_dirs(spark, "streaming_daily_sales", root, checkpoint)
-    return stream_daily_sales(table_stream(spark, base, "order_header", files_per_batch=files_per_batch),
-                              root, checkpoint)
+    stream = table_stream(spark, base, "order_header", files_per_batch=files_per_batch)
+    return exports.stream_daily_sales(stream, root, checkpoint)
 
 
 def hourly_refresh_cycle(spark, base, since=CHANGES_TO, until=LATER_TS, as_of=AS_OF, warehouse_root=None):
@@ -559,8 +525,6 @@ def hourly_refresh_cycle(spark, base, since=CHANGES_TO, until=LATER_TS, as_of=AS
 
     Returns one row per table: ``table_name``, ``refreshed`` and the
     ``row_count`` it holds after the cycle."""
-    from strata.plans.cycle import refresh_cycle
-
     raw = _raw(spark, base)
     root = warehouse_root or work_dir(spark, "warehouse")
     return refresh_cycle(raw, Warehouse(spark, root), since, until, as_of)
