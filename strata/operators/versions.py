@@ -5,17 +5,19 @@ in (``source_file``) and when that file landed (``landed_at``).  The current
 version of a key is the row with the latest ``landed_at``, ties going to the
 greatest ``source_file``.
 
-The reduction is one ``groupBy(keys).agg(max_by(row, version))``.  Unlike a
-``row_number()`` window it pre-aggregates before the shuffle, so a key that
-holds a large share of all rows is collapsed map-side to one row per task
-instead of landing whole in one task.
+The reduction is ``row_number() over (partition by key order by version
+desc) = 1``.  Spark plans that filter as a group limit on both sides of the
+shuffle: each task first keeps the newest row per key of its own input, so a
+key that holds a large share of all rows crosses the shuffle as one row per
+task instead of landing whole in one task.  Column pruning passes through
+the window, so only the columns a job reads are scanned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 VERSION_ORDER = ("landed_at", "source_file")
@@ -36,21 +38,15 @@ def latest_versions(
 ) -> DataFrame:
     """One row per non-NULL key: the row that is greatest by ``order``.
 
-    ``columns`` limits the columns carried (and therefore read); by default
-    all columns of ``df`` are kept, in their order.  Rows equal in the key
-    and in ``order`` must be copies of each other, which makes the winner
-    independent of input order.
-    """
+    ``columns`` limits the columns returned (by default all columns of
+    ``df``, in their order).  Rows equal in the key and in ``order`` must be
+    copies of each other, which makes the result independent of input
+    order."""
     keys = list(keys)
     cols = list(columns) if columns is not None else list(df.columns)
-    payload = [c for c in cols if c not in keys]
-    carried = list(dict.fromkeys(payload + [c for c in order if c not in keys]))
-    reduced = (
-        df.filter(_not_null(keys))
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct(*carried), F.struct(*order)).alias("_row"))
-    )
-    return reduced.select(*[F.col(k) if k in keys else F.col(f"_row.{k}").alias(k) for k in cols])
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    ranked = df.filter(_not_null(keys)).withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.filter(F.col("_rank") == 1).select(*cols)
 
 
 def states_at(
