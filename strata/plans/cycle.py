@@ -38,7 +38,8 @@ def bronze_until(raw: RawTables, kind: str, until) -> DataFrame:
 
 
 def refresh_cycle(raw: RawTables, wh: Warehouse, since, until, as_of) -> DataFrame:
-    spark = raw.spark
+    """Run one cycle and return ``table_name``, ``refreshed`` and
+    ``row_count`` of the five tables."""
     bronze = {k: bronze_until(raw, k, until) for k in EXPORTS}
     changes = {k: table_changes(bronze[k], EXPORTS[k][1], EXPORTS[k][2], since, until) for k in EXPORTS}
     gate = {r["table_name"]: r["has_changes"] for r in pending_changes(changes).collect()}

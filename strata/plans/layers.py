@@ -9,6 +9,7 @@ from what was written, which also cuts the lineage between the layers.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,33 +24,46 @@ GOLD_TABLES = ["customer_ltv", "daily_sales_summary"]
 
 
 def refresh_silver(raw: RawTables, wh: Warehouse, run_ts, tables=SILVER_TABLES) -> dict[str, DataFrame]:
-    out = {}
-    if "orders_silver" in tables:
-        df = silver.refresh_orders_silver(raw.order_header, run_ts, wh.read("silver", "orders_silver"))
-        out["orders_silver"] = wh.write(df, "silver", "orders_silver")
-    if "customer_silver" in tables:
-        df = silver.refresh_customer_silver(raw.cust_accounts, raw.geo_nation, raw.geo_region, run_ts,
-                                            wh.read("silver", "customer_silver"))
-        out["customer_silver"] = wh.write(df, "silver", "customer_silver")
-    if "lineitem_silver" in tables:
-        df = silver.refresh_lineitem_silver(raw.order_line, raw.part_catalog, raw.supplier_accounts, run_ts,
-                                            wh.read("silver", "lineitem_silver"))
-        out["lineitem_silver"] = wh.write(df, "silver", "lineitem_silver")
-    return out
+    """Upsert the current raw versions into each silver table and write the
+    results.  The three tables do not depend on each other, so their jobs
+    are submitted together and share the cluster."""
+    builders = {
+        "orders_silver": lambda: silver.refresh_orders_silver(
+            raw.order_header, run_ts, wh.read("silver", "orders_silver")),
+        "customer_silver": lambda: silver.refresh_customer_silver(
+            raw.cust_accounts, raw.geo_nation, raw.geo_region, run_ts, wh.read("silver", "customer_silver")),
+        "lineitem_silver": lambda: silver.refresh_lineitem_silver(
+            raw.order_line, raw.part_catalog, raw.supplier_accounts, run_ts, wh.read("silver", "lineitem_silver")),
+    }
+    chosen = [name for name in SILVER_TABLES if name in tables]
+    return _write_together(wh, "silver", {name: builders[name] for name in chosen})
+
+
+def _write_together(wh: Warehouse, layer: str, builders) -> dict[str, DataFrame]:
+    """Build and write independent tables from concurrent driver threads."""
+    with ThreadPoolExecutor(max_workers=max(1, len(builders))) as pool:
+        futures = {name: pool.submit(lambda n=name, b=build: wh.write(b(), layer, n))
+                   for name, build in builders.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def refresh_gold(wh: Warehouse, as_of: dt.date, run_ts) -> dict[str, DataFrame]:
+    """Upsert both gold tables from the written silver tables; the two are
+    independent and written together."""
     orders = wh.read("silver", "orders_silver")
     customers = wh.read("silver", "customer_silver")
-    out = {}
-    ltv = gold.customer_ltv(customers, orders, as_of, run_ts)
-    target = wh.read("gold", "customer_ltv")
-    out["customer_ltv"] = wh.write(ltv if target is None else upsert(target, ltv, ["c_custkey"]), "gold", "customer_ltv")
-    daily = gold.daily_sales(orders, run_ts)
-    target = wh.read("gold", "daily_sales_summary")
-    merged = daily if target is None else upsert(target, daily, ["summary_date"], null_safe=True)
-    out["daily_sales_summary"] = wh.write(merged, "gold", "daily_sales_summary")
-    return out
+
+    def ltv():
+        fresh = gold.customer_ltv(customers, orders, as_of, run_ts)
+        target = wh.read("gold", "customer_ltv")
+        return fresh if target is None else upsert(target, fresh, ["c_custkey"])
+
+    def daily():
+        fresh = gold.daily_sales(orders, run_ts)
+        target = wh.read("gold", "daily_sales_summary")
+        return fresh if target is None else upsert(target, fresh, ["summary_date"], null_safe=True)
+
+    return _write_together(wh, "gold", {"customer_ltv": ltv, "daily_sales_summary": daily})
 
 
 def full_layer_refresh(spark: SparkSession, raw_base: str, warehouse_root: str, as_of: dt.date, run_ts) -> DataFrame:
