@@ -30,7 +30,7 @@ from strata.plans.cycle import refresh_cycle
 from strata.session import checkpoint_root, tune
 from strata.sources import landing as L
 from strata.sources.tables import RawTables
-from strata.sources.warehouse import Warehouse, save_table
+from strata.sources.warehouse import Warehouse, run_together, save_table
 from strata.streaming import exports, landed
 from strata.streaming.runner import table_stream
 
@@ -407,19 +407,20 @@ def order_count_distribution(spark, base):
 
 
 def analytics_batch_run(spark, base, as_of=AS_OF, run_ts=RUN_TS, out_root=None):
-    """Run the four customer and sales analyses in turn, replacing their
-    saved tables, and report the rows each saved table holds."""
+    """Run the four customer and sales analyses, replacing their saved
+    tables, and report the rows each saved table holds.  The analyses are
+    independent, so their jobs are submitted together."""
     root = (out_root or work_dir(spark, "analytics")).rstrip("/")
     raw = _raw(spark, base)
-    saved = {
-        "customer_rfm_scores": save_table(A.rfm_segmentation(raw.cust_accounts, raw.order_header, as_of),
-                                          f"{root}/customer_rfm_scores"),
-        "monthly_sales_trend": save_table(A.monthly_sales_trend(raw.order_header), f"{root}/monthly_sales_trend"),
-        "top_products_performance": save_table(
+    saved = run_together({
+        "customer_rfm_scores": lambda: save_table(
+            A.rfm_segmentation(raw.cust_accounts, raw.order_header, as_of), f"{root}/customer_rfm_scores"),
+        "monthly_sales_trend": lambda: save_table(A.monthly_sales_trend(raw.order_header), f"{root}/monthly_sales_trend"),
+        "top_products_performance": lambda: save_table(
             A.product_performance(lineitem_silver_refresh(spark, base, run_ts), raw.order_header),
             f"{root}/top_products_performance"),
-        "customer_retention": save_table(A.customer_retention(raw.order_header), f"{root}/customer_retention"),
-    }
+        "customer_retention": lambda: save_table(A.customer_retention(raw.order_header), f"{root}/customer_retention"),
+    })
     return layers.table_row_counts(saved)
 
 

@@ -17,7 +17,7 @@ from strata.plans import gold, silver
 from strata.operators.merge import upsert
 from strata.sources import landing as L
 from strata.sources.tables import RawTables
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Warehouse, run_together
 
 EXPORTS = {
     "orders": ("order_header", schemas.ORDER_KEY, schemas.ORDER_NAMES),
@@ -37,6 +37,18 @@ def bronze_until(raw: RawTables, kind: str, until) -> DataFrame:
     return exported.unionByName(landed).filter(F.col("landed_at") <= ts)
 
 
+def _silver_builder(raw: RawTables, wh: Warehouse, bronze: dict, kind: str, name: str, until):
+    def build() -> DataFrame:
+        target = wh.read("silver", name)
+        if kind == "orders":
+            return silver.refresh_orders_silver(bronze[kind], until, target)
+        if kind == "customer":
+            return silver.refresh_customer_silver(bronze[kind], raw.geo_nation, raw.geo_region, until, target)
+        return silver.refresh_lineitem_silver(bronze[kind], raw.part_catalog, raw.supplier_accounts, until, target)
+
+    return build
+
+
 def refresh_cycle(raw: RawTables, wh: Warehouse, since, until, as_of) -> DataFrame:
     """Run one cycle and return ``table_name``, ``refreshed`` and
     ``row_count`` of the five tables."""
@@ -44,26 +56,24 @@ def refresh_cycle(raw: RawTables, wh: Warehouse, since, until, as_of) -> DataFra
     changes = {k: table_changes(bronze[k], EXPORTS[k][1], EXPORTS[k][2], since, until) for k in EXPORTS}
     gate = {r["table_name"]: r["has_changes"] for r in pending_changes(changes).collect()}
     refreshed = {}
+    builders = {}
     for kind, name in SILVER_OF.items():
         empty = wh.latest_version("silver", name) is None
         refreshed[name] = bool(gate.get(kind)) or empty
-        if not refreshed[name]:
-            continue
-        target = wh.read("silver", name)
-        if kind == "orders":
-            df = silver.refresh_orders_silver(bronze[kind], until, target)
-        elif kind == "customer":
-            df = silver.refresh_customer_silver(bronze[kind], raw.geo_nation, raw.geo_region, until, target)
-        else:
-            df = silver.refresh_lineitem_silver(bronze[kind], raw.part_catalog, raw.supplier_accounts, until, target)
-        wh.write(df, "silver", name)
+        if refreshed[name]:
+            builders[name] = _silver_builder(raw, wh, bronze, kind, name, until)
+    run_together({name: (lambda n=name, b=b: wh.write(b(), "silver", n)) for name, b in builders.items()})
     orders, customers = wh.read("silver", "orders_silver"), wh.read("silver", "customer_silver")
     ltv_target, daily_target = wh.read("gold", "customer_ltv"), wh.read("gold", "daily_sales_summary")
     ltv = gold.customer_ltv(customers, orders, as_of, until)
     daily = gold.daily_sales(orders, until)
-    wh.write(ltv if ltv_target is None else upsert(ltv_target, ltv, ["c_custkey"]), "gold", "customer_ltv")
-    wh.write(daily if daily_target is None else upsert(daily_target, daily, ["summary_date"], null_safe=True),
-             "gold", "daily_sales_summary")
+    run_together({
+        "customer_ltv": lambda: wh.write(
+            ltv if ltv_target is None else upsert(ltv_target, ltv, ["c_custkey"]), "gold", "customer_ltv"),
+        "daily_sales_summary": lambda: wh.write(
+            daily if daily_target is None else upsert(daily_target, daily, ["summary_date"], null_safe=True),
+            "gold", "daily_sales_summary"),
+    })
     refreshed["customer_ltv"] = refreshed["daily_sales_summary"] = True
     parts = []
     for layer, name in [("silver", n) for n in SILVER_OF.values()] + [("gold", "customer_ltv"),

@@ -9,7 +9,6 @@ from what was written, which also cuts the lineage between the layers.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.operators.merge import upsert
 from strata.plans import gold, silver
 from strata.sources.tables import RawTables
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Warehouse, run_together
 
 SILVER_TABLES = ["orders_silver", "customer_silver", "lineitem_silver"]
 GOLD_TABLES = ["customer_ltv", "daily_sales_summary"]
@@ -40,11 +39,8 @@ def refresh_silver(raw: RawTables, wh: Warehouse, run_ts, tables=SILVER_TABLES)
 
 
 def _write_together(wh: Warehouse, layer: str, builders) -> dict[str, DataFrame]:
-    """Build and write independent tables from concurrent driver threads."""
-    with ThreadPoolExecutor(max_workers=max(1, len(builders))) as pool:
-        futures = {name: pool.submit(lambda n=name, b=build: wh.write(b(), layer, n))
-                   for name, build in builders.items()}
-        return {name: f.result() for name, f in futures.items()}
+    """Build and write independent tables of one layer together."""
+    return run_together({name: (lambda n=name, b=build: wh.write(b(), layer, n)) for name, build in builders.items()})
 
 
 def refresh_gold(wh: Warehouse, as_of: dt.date, run_ts) -> dict[str, DataFrame]:

@@ -12,6 +12,9 @@ batch rewrites the same version from the same input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -73,3 +76,14 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     Only for results that do not read the table they replace."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def run_together(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent table writes from concurrent driver threads, so
+    their Spark jobs share the cluster instead of queueing; returns each
+    task's result by name.  An error in any task is raised."""
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
