@@ -350,6 +350,10 @@ def balance_projection(spark, base, rate=0.05, years=10, compounds=12):
     return E.balance_projection(cust, rate, years, compounds)
 
 
+def shipment_delay_by_mode(spark, base, run_ts=RUN_TS):
+    return E.shipment_delay_by_mode(lineitem_silver_refresh(spark, base, run_ts))
+
+
 def shipment_distances(spark, base, run_ts=RUN_TS):
     raw = _raw(spark, base)
     return E.shipment_distances(lineitem_silver_refresh(spark, base, run_ts), raw.supplier_accounts,

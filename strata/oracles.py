@@ -52,6 +52,7 @@ ORACLES: dict[str, str] = {
     "order_comment_sentiment": enrich.ORDER_COMMENT_SENTIMENT_SQL,
     "balance_projection": enrich.BALANCE_PROJECTION_SQL,
     "shipment_distances": enrich.SHIPMENT_DISTANCES_SQL,
+    "shipment_delay_by_mode": enrich.SHIPMENT_DELAY_BY_MODE_SQL,
     "rfm_metrics": analytics.RFM_METRICS_SQL,
     "rfm_scores": analytics.RFM_SCORES_SQL,
     "rfm_segmentation": analytics.RFM_SEGMENTATION_SQL,

@@ -17,6 +17,7 @@ from strata.plans.current import (
 )
 from strata.plans.gold import DAILY_SALES_SQL
 from strata.plans.masking import CUSTOMER_SENSITIVE_SQL
+from strata.plans.silver import LINEITEM_SILVER_SQL
 
 
 def phone_validation(customers: DataFrame) -> DataFrame:
@@ -167,3 +168,29 @@ LEFT JOIN oc ON l.l_orderkey = oc.o_orderkey
 LEFT JOIN geo_nation sn ON s.s_nationkey = sn.n_nationkey
 LEFT JOIN geo_nation cn ON oc.c_nationkey = cn.n_nationkey)
 """
+
+
+def shipment_delay_by_mode(lineitem_silver: DataFrame) -> DataFrame:
+    """Delivery performance per ship mode and ship month: lines shipped,
+    lines with a known delay, average and worst delay (receipt minus commit,
+    in days; negative is early) and lines received after their commit date.
+    Lines without a ship date form the row with a NULL month."""
+    delay = F.col("l_ship_delay_days")
+    return (
+        lineitem_silver.groupBy("l_shipmode", F.trunc("l_shipdate", "month").alias("ship_month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(delay).alias("lines_with_delay"),
+            F.avg(delay).cast("double").alias("avg_delay_days"),
+            F.max(delay).alias("max_delay_days"),
+            F.count_if(delay > 0).alias("late_lines"),
+        )
+    )
+
+
+SHIPMENT_DELAY_BY_MODE_SQL = f"""
+SELECT l_shipmode, CAST(date_trunc('month', l_shipdate) AS DATE) AS ship_month, count(*) AS lines,
+  count(l_ship_delay_days) AS lines_with_delay, avg(l_ship_delay_days) AS avg_delay_days,
+  max(l_ship_delay_days) AS max_delay_days, count(*) FILTER (WHERE l_ship_delay_days > 0) AS late_lines
+FROM ({LINEITEM_SILVER_SQL}) GROUP BY 1, 2
+"""

@@ -25,7 +25,7 @@ LAZY_JOBS = [
     "role_masked_customers", "customer_public_view", "customer_summary_view", "daily_sales_report_view",
     "phone_validation", "phone_normalization", "email_validation", "formatted_daily_revenue",
     "order_year_quarters", "line_discount_percent", "order_comment_sentiment", "balance_projection",
-    "shipment_distances", "rfm_metrics", "rfm_scores", "rfm_quantile_scores", "rfm_segment_counts",
+    "shipment_distances", "shipment_delay_by_mode", "rfm_metrics", "rfm_scores", "rfm_quantile_scores", "rfm_segment_counts",
     "retention_metrics", "order_count_distribution", "order_change_capture", "pending_change_counts",
 ]
 
