@@ -126,20 +126,24 @@ def approx_daily_distinct_customers(spark, base, rsd: float = 0.01):
 
 # ---------------------------------------------------------------- loads
 
-def load_order_files(spark, base):
-    return L.load_files(_raw(spark, base).landing_files, "orders")
+def load_order_files(spark, base, out=None):
+    """Typed bronze orders from the landed orders files, written with their
+    quarantine list under ``out``."""
+    return L.load_to_bronze(_raw(spark, base).landing_files, "orders", out or work_dir(spark, "load_orders"))
 
 
-def load_line_files(spark, base):
-    return L.load_files(_raw(spark, base).landing_files, "lineitem")
+def load_line_files(spark, base, out=None):
+    return L.load_to_bronze(_raw(spark, base).landing_files, "lineitem", out or work_dir(spark, "load_lines"))
 
 
-def load_customer_files(spark, base):
-    return L.load_files(_raw(spark, base).landing_files, "customer")
+def load_customer_files(spark, base, out=None):
+    return L.load_to_bronze(_raw(spark, base).landing_files, "customer", out or work_dir(spark, "load_customers"))
 
 
-def rejected_landing_files(spark, base):
-    return L.rejected_files(_raw(spark, base).landing_files)
+def rejected_landing_files(spark, base, out=None):
+    """The quarantine list of every landed file a load rejects, written
+    under ``out``."""
+    return save_table(L.rejected_files(_raw(spark, base).landing_files), out or work_dir(spark, "quarantine"))
 
 
 def landing_file_inventory(spark, base):

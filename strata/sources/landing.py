@@ -173,8 +173,9 @@ def load_files(landing: DataFrame, target_table: str) -> DataFrame:
     # generator (instead of a filter) keeps the parse evaluated once.
     accepted = F.when(F.col("bad").isNull(), F.col("records"))
     exploded = parsed.select("file_name", "landed_at", F.explode(accepted).alias("r"))
+    declared = BRONZE_SCHEMAS[target_table]
     return exploded.select(F.col("file_name").alias("source_file"), F.col("r.record_no"), "landed_at",
-                           *[F.col(f"r.{n}") for n in names])
+                           *[F.col(f"r.{n}").cast(declared[n].dataType).alias(n) for n in names])
 
 
 def rejected_files(landing: DataFrame, target_tables=("orders", "lineitem", "customer")) -> DataFrame:
@@ -225,3 +226,21 @@ def load_reconciliation(landing: DataFrame, target_tables=("orders", "lineitem",
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def load_to_bronze(landing: DataFrame, target_table: str, out: str) -> DataFrame:
+    """Load the accepted files of ``target_table`` into a typed bronze table
+    at ``<out>/bronze``, write the rejected files to ``<out>/quarantine``,
+    and check that every accepted file loaded exactly its record count.
+    Returns a scan of the written bronze rows."""
+    spark = landing.sparkSession
+    out = out.rstrip("/")
+    load_files(landing, target_table).write.mode("overwrite").parquet(f"{out}/bronze")
+    rejected_files(landing, [target_table]).write.mode("overwrite").parquet(f"{out}/quarantine")
+    bronze = spark.read.parquet(f"{out}/bronze")
+    quarantined = spark.read.parquet(f"{out}/quarantine").select("file_name")
+    recon = reconcile_loads(landing, bronze, target_table).join(quarantined, "file_name", "left_anti")
+    short = recon.filter(~F.col("complete")).select("file_name").limit(5).collect()
+    if short:
+        raise RuntimeError(f"accepted files did not load whole: {[r.file_name for r in short]}")
+    return bronze

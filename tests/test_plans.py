@@ -15,7 +15,6 @@ FORBIDDEN = re.compile(r"EvalPython|PythonUDF|CartesianProduct|BroadcastNestedLo
 LAZY_JOBS = [
     "latest_order_versions", "orders_silver_refresh", "customer_silver_refresh", "lineitem_silver_refresh",
     "customer_ltv_gold", "daily_sales_gold", "revenue_reconciliation", "approx_daily_distinct_customers",
-    "load_order_files", "load_line_files", "load_customer_files", "rejected_landing_files",
     "landing_file_inventory", "load_reconciliation", "orders_silver_upsert_from_files", "upsert_row_counts",
     "bronze_row_counts", "customers_by_country", "customers_by_segment", "orders_by_status", "orders_by_quarter",
     "top_products_by_quantity", "top_suppliers_by_revenue", "top_recent_customers", "top_recent_product_suppliers",
@@ -46,3 +45,14 @@ def test_rfm_totals_run_once(spark):
 def test_current_versions_limit_before_shuffle(spark):
     plan = jobs.latest_order_versions(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("target", ["orders", "lineitem", "customer"])
+def test_landed_file_parse_runs_once_without_shuffle(spark, target):
+    from strata.sources import landing as L
+
+    landing = spark.read.parquet(f"{data_dir('sf0.001')}/landing_files.parquet")
+    plan = L.load_files(landing, target)._jdf.queryExecution().executedPlan().toString()
+    assert not FORBIDDEN.findall(plan)
+    assert "Exchange" not in plan
+    assert plan.count("regexp_extract_all") == 1
