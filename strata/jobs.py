@@ -59,28 +59,64 @@ def latest_order_versions(spark, base):
     return current_orders(_raw(spark, base).order_header)
 
 
-def orders_silver_refresh(spark, base, run_ts=RUN_TS):
+def orders_silver(spark, base, run_ts=RUN_TS):
+    """Orders silver as a plan (current orders, derived columns), unwritten."""
     return S.refresh_orders_silver(_raw(spark, base).order_header, run_ts)
 
 
-def customer_silver_refresh(spark, base, run_ts=RUN_TS):
+def customer_silver(spark, base, run_ts=RUN_TS):
     raw = _raw(spark, base)
     return S.refresh_customer_silver(raw.cust_accounts, raw.geo_nation, raw.geo_region, run_ts)
 
 
-def lineitem_silver_refresh(spark, base, run_ts=RUN_TS):
+def lineitem_silver(spark, base, run_ts=RUN_TS):
     raw = _raw(spark, base)
     return S.refresh_lineitem_silver(raw.order_line, raw.part_catalog, raw.supplier_accounts, run_ts)
 
 
-def customer_ltv_gold(spark, base, as_of=AS_OF, run_ts=RUN_TS):
-    orders = orders_silver_refresh(spark, base, run_ts)
-    customers = customer_silver_refresh(spark, base, run_ts)
-    return G.customer_ltv(customers, orders, as_of, run_ts)
+def daily_sales(spark, base, run_ts=RUN_TS):
+    """The daily summary as a plan over orders silver, unwritten."""
+    return G.daily_sales(orders_silver(spark, base, run_ts), run_ts)
 
 
-def daily_sales_gold(spark, base, run_ts=RUN_TS):
-    return G.daily_sales(orders_silver_refresh(spark, base, run_ts), run_ts)
+def customer_ltv(spark, base, as_of=AS_OF, run_ts=RUN_TS):
+    return G.customer_ltv(customer_silver(spark, base, run_ts), orders_silver(spark, base, run_ts), as_of, run_ts)
+
+
+def _refresh(spark, base, run_ts, silver_tables, gold_tables=(), as_of=AS_OF, warehouse_root=None):
+    wh = Warehouse(spark, warehouse_root or work_dir(spark, "warehouse"))
+    written = layers.refresh_silver(_raw(spark, base), wh, run_ts, silver_tables)
+    if gold_tables:
+        written.update(layers.refresh_gold(wh, as_of, run_ts, gold_tables))
+    return written
+
+
+def orders_silver_refresh(spark, base, run_ts=RUN_TS, warehouse_root=None):
+    """Upsert the current orders into the orders silver table of the
+    warehouse at ``warehouse_root`` and return the table as written."""
+    return _refresh(spark, base, run_ts, ["orders_silver"], warehouse_root=warehouse_root)["orders_silver"]
+
+
+def customer_silver_refresh(spark, base, run_ts=RUN_TS, warehouse_root=None):
+    return _refresh(spark, base, run_ts, ["customer_silver"], warehouse_root=warehouse_root)["customer_silver"]
+
+
+def lineitem_silver_refresh(spark, base, run_ts=RUN_TS, warehouse_root=None):
+    return _refresh(spark, base, run_ts, ["lineitem_silver"], warehouse_root=warehouse_root)["lineitem_silver"]
+
+
+def customer_ltv_gold(spark, base, as_of=AS_OF, run_ts=RUN_TS, warehouse_root=None):
+    """Refresh orders and customer silver, then upsert lifetime value into
+    the customer_ltv gold table, and return the gold table as written."""
+    return _refresh(spark, base, run_ts, ["orders_silver", "customer_silver"], ["customer_ltv"], as_of,
+                    warehouse_root)["customer_ltv"]
+
+
+def daily_sales_gold(spark, base, run_ts=RUN_TS, warehouse_root=None):
+    """Refresh orders silver, then upsert the daily summary into the
+    daily_sales_summary gold table, and return it as written."""
+    return _refresh(spark, base, run_ts, ["orders_silver"], ["daily_sales_summary"],
+                    warehouse_root=warehouse_root)["daily_sales_summary"]
 
 
 def full_layer_refresh(spark, base, as_of=AS_OF, run_ts=RUN_TS, warehouse_root=None):
@@ -154,10 +190,16 @@ def load_reconciliation(spark, base):
     return L.load_reconciliation(_raw(spark, base).landing_files)
 
 
-def orders_silver_upsert_from_files(spark, base, run_ts0=RUN_TS, run_ts1=LATER_TS):
+def orders_silver_upsert_from_files(spark, base, run_ts0=RUN_TS, run_ts1=LATER_TS, warehouse_root=None):
+    """Merge the records of the landed orders files into orders silver (as
+    built at ``run_ts0``) at ``run_ts1``, write the merged table as a new
+    version and return it."""
     raw = _raw(spark, base)
-    target = S.refresh_orders_silver(raw.order_header, run_ts0)
-    return S.upsert_loaded_orders(target, L.load_files(raw.landing_files, "orders"), run_ts1)
+    wh = Warehouse(spark, warehouse_root or work_dir(spark, "warehouse"))
+    target = wh.read("silver", "orders_silver") or wh.write(
+        S.refresh_orders_silver(raw.order_header, run_ts0), "silver", "orders_silver")
+    merged = S.upsert_loaded_orders(target, L.load_files(raw.landing_files, "orders"), run_ts1)
+    return wh.write(merged, "silver", "orders_silver")
 
 
 def upsert_row_counts(spark, base, run_ts0=RUN_TS, run_ts1=LATER_TS):
@@ -224,7 +266,7 @@ def priority_distribution(spark, base):
 
 
 def latest_daily_sales(spark, base, run_ts=RUN_TS, n=10):
-    return P.latest_daily_sales(daily_sales_gold(spark, base, run_ts), n)
+    return P.latest_daily_sales(daily_sales(spark, base, run_ts), n)
 
 
 def table_sizes(spark, base, as_of=AS_OF, run_ts=RUN_TS, warehouse_root=None):
@@ -303,17 +345,17 @@ def customer_public_view(spark, base):
 
 
 def customer_summary_view(spark, base, as_of=AS_OF, run_ts=RUN_TS):
-    return R.customer_summary(customer_ltv_gold(spark, base, as_of, run_ts))
+    return R.customer_summary(customer_ltv(spark, base, as_of, run_ts))
 
 
 def daily_sales_report_view(spark, base, run_ts=RUN_TS):
-    return R.daily_sales_report(daily_sales_gold(spark, base, run_ts))
+    return R.daily_sales_report(daily_sales(spark, base, run_ts))
 
 
 def shared_report_export(spark, base, export_root=None, run_ts=RUN_TS):
     raw = _raw(spark, base)
     public = R.customer_public(masking.customer_sensitive(raw.cust_accounts, raw.geo_nation, raw.geo_region))
-    daily = R.daily_sales_report(daily_sales_gold(spark, base, run_ts))
+    daily = R.daily_sales_report(daily_sales(spark, base, run_ts))
     root = export_root or work_dir(spark, "exports")
     return R.export_shared({"customer_public": public, "daily_sales_summary": daily}, root)
 
@@ -334,19 +376,19 @@ def email_validation(spark, base):
 
 
 def formatted_daily_revenue(spark, base, run_ts=RUN_TS):
-    return E.formatted_daily_revenue(daily_sales_gold(spark, base, run_ts))
+    return E.formatted_daily_revenue(daily_sales(spark, base, run_ts))
 
 
 def order_year_quarters(spark, base, run_ts=RUN_TS):
-    return E.order_year_quarters(orders_silver_refresh(spark, base, run_ts))
+    return E.order_year_quarters(orders_silver(spark, base, run_ts))
 
 
 def line_discount_percent(spark, base, run_ts=RUN_TS):
-    return E.line_discount_percent(lineitem_silver_refresh(spark, base, run_ts))
+    return E.line_discount_percent(lineitem_silver(spark, base, run_ts))
 
 
 def order_comment_sentiment(spark, base, run_ts=RUN_TS):
-    return E.order_comment_sentiment(orders_silver_refresh(spark, base, run_ts))
+    return E.order_comment_sentiment(orders_silver(spark, base, run_ts))
 
 
 def balance_projection(spark, base, rate=0.05, years=10, compounds=12):
@@ -355,12 +397,12 @@ def balance_projection(spark, base, rate=0.05, years=10, compounds=12):
 
 
 def shipment_delay_by_mode(spark, base, run_ts=RUN_TS):
-    return E.shipment_delay_by_mode(lineitem_silver_refresh(spark, base, run_ts))
+    return E.shipment_delay_by_mode(lineitem_silver(spark, base, run_ts))
 
 
 def shipment_distances(spark, base, run_ts=RUN_TS):
     raw = _raw(spark, base)
-    return E.shipment_distances(lineitem_silver_refresh(spark, base, run_ts), raw.supplier_accounts,
+    return E.shipment_distances(lineitem_silver(spark, base, run_ts), raw.supplier_accounts,
                                 raw.order_header, raw.cust_accounts, raw.geo_nation)
 
 
@@ -397,7 +439,7 @@ def monthly_sales_trend(spark, base, out=None):
 
 def product_performance(spark, base, run_ts=RUN_TS, n=100, out=None):
     raw = _raw(spark, base)
-    df = A.product_performance(lineitem_silver_refresh(spark, base, run_ts), raw.order_header, n)
+    df = A.product_performance(lineitem_silver(spark, base, run_ts), raw.order_header, n)
     return save_table(df, out or work_dir(spark, "top_products_performance"))
 
 
@@ -425,7 +467,7 @@ def analytics_batch_run(spark, base, as_of=AS_OF, run_ts=RUN_TS, out_root=None):
             A.rfm_segmentation(raw.cust_accounts, raw.order_header, as_of), f"{root}/customer_rfm_scores"),
         "monthly_sales_trend": lambda: save_table(A.monthly_sales_trend(raw.order_header), f"{root}/monthly_sales_trend"),
         "top_products_performance": lambda: save_table(
-            A.product_performance(lineitem_silver_refresh(spark, base, run_ts), raw.order_header),
+            A.product_performance(lineitem_silver(spark, base, run_ts), raw.order_header),
             f"{root}/top_products_performance"),
         "customer_retention": lambda: save_table(A.customer_retention(raw.order_header), f"{root}/customer_retention"),
     })

@@ -43,11 +43,11 @@ def _write_together(wh: Warehouse, layer: str, builders) -> dict[str, DataFrame]
     return run_together({name: (lambda n=name, b=build: wh.write(b(), layer, n)) for name, build in builders.items()})
 
 
-def refresh_gold(wh: Warehouse, as_of: dt.date, run_ts) -> dict[str, DataFrame]:
-    """Upsert both gold tables from the written silver tables; the two are
+def refresh_gold(wh: Warehouse, as_of: dt.date, run_ts, tables=GOLD_TABLES) -> dict[str, DataFrame]:
+    """Upsert the gold tables from the written silver tables; the two are
     independent and written together."""
     orders = wh.read("silver", "orders_silver")
-    customers = wh.read("silver", "customer_silver")
+    customers = wh.read("silver", "customer_silver") if "customer_ltv" in tables else None
 
     def ltv():
         fresh = gold.customer_ltv(customers, orders, as_of, run_ts)
@@ -59,7 +59,8 @@ def refresh_gold(wh: Warehouse, as_of: dt.date, run_ts) -> dict[str, DataFrame]:
         target = wh.read("gold", "daily_sales_summary")
         return fresh if target is None else upsert(target, fresh, ["summary_date"], null_safe=True)
 
-    return _write_together(wh, "gold", {"customer_ltv": ltv, "daily_sales_summary": daily})
+    builders = {"customer_ltv": ltv, "daily_sales_summary": daily}
+    return _write_together(wh, "gold", {name: builders[name] for name in GOLD_TABLES if name in tables})
 
 
 def full_layer_refresh(spark: SparkSession, raw_base: str, warehouse_root: str, as_of: dt.date, run_ts) -> DataFrame:

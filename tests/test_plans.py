@@ -13,9 +13,9 @@ FORBIDDEN = re.compile(r"EvalPython|PythonUDF|CartesianProduct|BroadcastNestedLo
 # Jobs whose work happens inside their call (writes, streams) are covered by
 # their own tests; these return a lazy plan to inspect.
 LAZY_JOBS = [
-    "latest_order_versions", "orders_silver_refresh", "customer_silver_refresh", "lineitem_silver_refresh",
-    "customer_ltv_gold", "daily_sales_gold", "revenue_reconciliation", "approx_daily_distinct_customers",
-    "landing_file_inventory", "load_reconciliation", "orders_silver_upsert_from_files", "upsert_row_counts",
+    "latest_order_versions", "orders_silver", "customer_silver", "lineitem_silver",
+    "customer_ltv", "daily_sales", "revenue_reconciliation", "approx_daily_distinct_customers",
+    "landing_file_inventory", "load_reconciliation", "upsert_row_counts",
     "bronze_row_counts", "customers_by_country", "customers_by_segment", "orders_by_status", "orders_by_quarter",
     "top_products_by_quantity", "top_suppliers_by_revenue", "top_recent_customers", "top_recent_product_suppliers",
     "order_status_distribution", "segment_distribution", "priority_distribution", "latest_daily_sales",
