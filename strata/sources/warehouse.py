@@ -34,23 +34,36 @@ class Warehouse:
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def versions(self, layer: str, name: str) -> list[int]:
-        """Completed versions of a table, ascending."""
-        fs, p, jvm = _fs(self.spark, self.table_dir(layer, name))
+    def _numbered(self, layer: str, name: str):
+        """(version, folder) pairs of a table, newest first, complete or not."""
+        fs, p, _ = _fs(self.spark, self.table_dir(layer, name))
         if not fs.exists(p):
-            return []
+            return fs, []
         found = []
         for status in fs.listStatus(p):
             leaf = status.getPath().getName()
-            if status.isDirectory() and leaf.startswith("v="):
-                done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(done):
-                    found.append(int(leaf[2:]))
-        return sorted(found)
+            if status.isDirectory() and leaf.startswith("v=") and leaf[2:].isdigit():
+                found.append((int(leaf[2:]), status.getPath()))
+        return fs, sorted(found, key=lambda x: -x[0])
+
+    def versions(self, layer: str, name: str) -> list[int]:
+        """Completed versions of a table, ascending."""
+        fs, numbered = self._numbered(layer, name)
+        jvm = self.spark.sparkContext._jvm
+        return sorted(v for v, path in numbered if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
 
     def latest_version(self, layer: str, name: str, below: int | None = None) -> int | None:
-        vs = [v for v in self.versions(layer, name) if below is None or v < below]
-        return vs[-1] if vs else None
+        """The newest completed version (below ``below`` when given).  One
+        listing, then completion markers are probed from the newest down, so
+        the cost does not grow with the number of old versions."""
+        fs, numbered = self._numbered(layer, name)
+        jvm = self.spark.sparkContext._jvm
+        for v, path in numbered:
+            if below is not None and v >= below:
+                continue
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+                return v
+        return None
 
     def read(self, layer: str, name: str, below: int | None = None) -> DataFrame | None:
         """The newest completed version (below ``below`` when given), or None."""

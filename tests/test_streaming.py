@@ -222,3 +222,31 @@ def test_incremental_gold_equals_gold_of_final_silver(spark, scratch):
     # Days that still have orders equal a fresh summary; emptied days keep their old row.
     kept = daily.join(fresh.select("summary_date"), daily["summary_date"].eqNullSafe(fresh["summary_date"]), "left_semi")
     compare(kept, fresh, ("load_timestamp",))
+
+
+def test_csv_folder_stream_ingests_each_file_once(spark, scratch):
+    from strata.streaming.runner import landing_dir_stream
+
+    rows = [r for r in landing_rows(SCALE) if r[1] == "orders"]
+    folder = os.path.join(scratch, "landing")
+    staging = os.path.join(scratch, "staging")
+    os.makedirs(folder)
+    os.makedirs(staging)
+    paths = []
+    for name, _, _, content in rows:
+        path = os.path.join(staging, os.path.basename(name))
+        with open(path, "wb") as f:
+            f.write(content)
+        paths.append(path)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+
+    def run():
+        return landed.ingest_order_files(landing_dir_stream(spark, folder, "orders", files_per_batch=2), out, ckpt)
+
+    land(paths[: len(paths) // 2], folder)
+    run()
+    land(paths[len(paths) // 2:], folder)
+    bronze, _ = run()
+    expected, _ = brute_force(rows, "orders")
+    got = sorted((os.path.basename(r.source_file), r.record_no, r.o_orderkey, r.o_totalprice) for r in bronze.collect())
+    assert got == sorted((os.path.basename(e[0]), e[1], e[3], e[6]) for e in expected)
