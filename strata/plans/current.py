@@ -22,8 +22,14 @@ def current_customers(cust_accounts: DataFrame, columns: Sequence[str] | None =
 
 
 def current_lines(order_line: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per (l_orderkey, l_linenumber), both non-NULL, the latest-landed row."""
-    return latest_versions(order_line, schemas.LINE_KEY, columns=columns)
+    """Per (l_orderkey, l_linenumber), both non-NULL, the latest-landed row.
+
+    Lines are hash-partitioned by order key alone: that already groups each
+    (order, line number) for the version window, and a later join with
+    orders on the order key reuses it, so the largest table crosses the
+    network once.  An order has a handful of lines, so no order key can
+    make a partition hot."""
+    return latest_versions(order_line.repartition("l_orderkey"), schemas.LINE_KEY, columns=columns)
 
 
 def distinct_parts(part_catalog: DataFrame, columns: Sequence[str]) -> DataFrame:
