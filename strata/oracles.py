@@ -8,7 +8,7 @@ tables and compares the rows.
 """
 
 from strata.operators import changes
-from strata.plans import analytics, enrich, gold, masking, profiling, quality, reports, silver
+from strata.plans import analytics, enrich, gold, layers, masking, profiling, quality, reports, silver
 
 ORACLES: dict[str, str] = {
     "latest_order_versions": silver.LATEST_ORDER_VERSIONS_SQL,
@@ -17,6 +17,8 @@ ORACLES: dict[str, str] = {
     "lineitem_silver_refresh": silver.LINEITEM_SILVER_SQL,
     "customer_ltv_gold": gold.CUSTOMER_LTV_SQL,
     "daily_sales_gold": gold.DAILY_SALES_SQL,
+    "full_layer_refresh": layers.FULL_LAYER_REFRESH_SQL,
+    "revenue_reconciliation": gold.REVENUE_RECONCILIATION_SQL,
     "bronze_row_counts": profiling.BRONZE_ROW_COUNTS_SQL,
     "customers_by_country": profiling.CUSTOMERS_BY_COUNTRY_SQL,
     "customers_by_segment": profiling.CUSTOMERS_BY_SEGMENT_SQL,
@@ -43,6 +45,7 @@ ORACLES: dict[str, str] = {
     "customer_public_view": reports.CUSTOMER_PUBLIC_VIEW_SQL,
     "customer_summary_view": reports.CUSTOMER_SUMMARY_VIEW_SQL,
     "daily_sales_report_view": reports.DAILY_SALES_REPORT_VIEW_SQL,
+    "shared_report_export": reports.SHARED_REPORT_EXPORT_SQL,
     "phone_validation": enrich.PHONE_VALIDATION_SQL,
     "phone_normalization": enrich.PHONE_NORMALIZATION_SQL,
     "email_validation": enrich.EMAIL_VALIDATION_SQL,

@@ -125,3 +125,17 @@ SELECT o_orderdate AS summary_date, year(o_orderdate) AS order_year, month(o_ord
 FROM {CURRENT_ORDERS_SQL}
 GROUP BY o_orderdate
 """
+
+# Order revenue of silver against both gold tables.
+REVENUE_RECONCILIATION_SQL = f"""
+WITH o AS (SELECT * FROM {CURRENT_ORDERS_SQL}),
+c AS ({CUSTOMER_SILVER_SQL}),
+t AS (SELECT
+  CAST(coalesce((SELECT sum(o_totalprice) FROM o), 0) AS DECIMAL(22,2)) AS silver_revenue,
+  CAST(coalesce((SELECT sum(total_revenue) FROM ({DAILY_SALES_SQL})), 0) AS DECIMAL(22,2)) AS daily_gold_revenue,
+  CAST(coalesce((SELECT sum(total_spent) FROM ({CUSTOMER_LTV_SQL})), 0) AS DECIMAL(22,2)) AS ltv_gold_revenue,
+  CAST(coalesce((SELECT sum(o_totalprice) FROM o WHERE NOT EXISTS
+    (SELECT 1 FROM c WHERE c.c_custkey = o.o_custkey)), 0) AS DECIMAL(22,2)) AS unmatched_revenue)
+SELECT *, daily_gold_revenue = silver_revenue AND ltv_gold_revenue + unmatched_revenue = silver_revenue AS is_balanced
+FROM t
+"""

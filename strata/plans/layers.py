@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.merge import upsert
 from strata.plans import gold, silver
+from strata.plans.current import CURRENT_CUSTOMERS_SQL, CURRENT_LINES_SQL, CURRENT_ORDERS_SQL
 from strata.sources.tables import RawTables
 from strata.sources.warehouse import Warehouse, run_together
 
@@ -80,3 +81,18 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Row counts after a full refresh into empty tables: one row per current
+# order, customer and line, per current customer again in gold, and per
+# distinct order date (NULL included) in the daily summary.
+FULL_LAYER_REFRESH_SQL = f"""
+SELECT 'orders_silver' AS table_name, count(*) AS row_count FROM {CURRENT_ORDERS_SQL}
+UNION ALL SELECT 'customer_silver', count(*) FROM {CURRENT_CUSTOMERS_SQL}
+UNION ALL SELECT 'lineitem_silver', count(*) FROM {CURRENT_LINES_SQL}
+UNION ALL SELECT 'customer_ltv', count(*) FROM {CURRENT_CUSTOMERS_SQL}
+UNION ALL SELECT 'daily_sales_summary', count(DISTINCT coalesce(CAST(o_orderdate AS VARCHAR), 'none'))
+  FROM {CURRENT_ORDERS_SQL}
+"""
