@@ -32,16 +32,27 @@ def current_lines(order_line: DataFrame, columns: Sequence[str] | None = None) -
     return latest_versions(order_line.repartition("l_orderkey"), schemas.LINE_KEY, columns=columns)
 
 
+def distinct_rows(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """One row per ``key`` of a table whose rows with equal keys are exact
+    copies, with ``columns``.
+
+    The copies are removed with a distinct over the selected columns rather
+    than by key: the result is the same, but a distinct by key would leave
+    an aggregate partitioned by the key directly under the next join, and
+    adaptive execution can only split a skewed join partition (the large
+    distributor's lines, say) when a shuffle sits there."""
+    cols = [key] + [c for c in columns if c != key]
+    return df.select(*cols).distinct()
+
+
 def distinct_parts(part_catalog: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One catalog row per part key (repeated rows are exact copies)."""
-    cols = ["p_partkey"] + [c for c in columns if c != "p_partkey"]
-    return part_catalog.select(*cols).dropDuplicates(["p_partkey"])
+    return distinct_rows(part_catalog, "p_partkey", columns)
 
 
 def distinct_suppliers(supplier_accounts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One supplier row per supplier key (repeated rows are exact copies)."""
-    cols = ["s_suppkey"] + [c for c in columns if c != "s_suppkey"]
-    return supplier_accounts.select(*cols).dropDuplicates(["s_suppkey"])
+    return distinct_rows(supplier_accounts, "s_suppkey", columns)
 
 
 def nations(geo_nation: DataFrame, columns: Sequence[str]) -> DataFrame:

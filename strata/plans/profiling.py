@@ -127,7 +127,7 @@ def top_suppliers_by_revenue(order_line: DataFrame, supplier_accounts: DataFrame
     lines = current_lines(order_line, ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_extendedprice"])
     sups = distinct_suppliers(supplier_accounts, ["s_name", "s_nationkey"])
     nat = nations(geo_nation, ["n_nationkey", "n_name"])
-    offers = part_supply.select("ps_partkey", "ps_suppkey", "ps_supplycost").dropDuplicates(["ps_partkey", "ps_suppkey"])
+    offers = part_supply.select("ps_partkey", "ps_suppkey", "ps_supplycost").distinct()
     joined = (
         lines.join(offers, (lines["l_partkey"] == offers["ps_partkey"]) & (lines["l_suppkey"] == offers["ps_suppkey"]))
         .join(sups, F.col("l_suppkey") == sups["s_suppkey"])

@@ -36,3 +36,29 @@ def test_without_size_broadcasts(no_size_broadcasts, name):
     dcols, drows = duck_rows(ORACLES[name], base)
     assert cols == dcols
     assert_same_rows(rows, drows, cols, name)
+
+
+def test_hot_supplier_partition_is_split(spark):
+    """Supplier 1 is on about a tenth of all lines.  With the supplier table
+    too large to broadcast, adaptive execution splits its join partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = jobs.lineitem_silver(spark, data_dir("sf0.01"))
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in plan
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
