@@ -75,3 +75,26 @@ def test_latest_versions_hot_key(spark, skew):
     df = spark.createDataFrame(rows, "k bigint, v string, source_file string, landed_at timestamp_ntz")
     got = {r.k: r.v for r in latest_versions(df.repartition(8), ["k"]).collect()}
     assert got == {7: f"v{200 * skew - 1}", 8: "x"}
+
+
+def test_changes_applied_to_first_state_give_second_state(spark):
+    from strata import jobs, schemas
+    from strata.operators.changes import table_changes
+    from tests.support import data_dir
+
+    base = data_dir("sf0.01")
+    raw = spark.read.parquet(f"{base}/order_header.parquet")
+    t1, t2 = jobs.CHANGES_FROM, jobs.CHANGES_TO
+
+    def state(t):
+        landed = raw.filter(F.col("landed_at") <= F.lit(t).cast("timestamp_ntz"))
+        return {r.o_orderkey: tuple(r) for r in latest_versions(landed, schemas.ORDER_KEY, columns=schemas.ORDER_NAMES).collect()}
+
+    before, after = state(t1), state(t2)
+    applied = dict(before)
+    for r in table_changes(raw, schemas.ORDER_KEY, schemas.ORDER_NAMES, t1, t2).collect():
+        if r.change_type == "delete":
+            del applied[r.o_orderkey]
+        else:
+            applied[r.o_orderkey] = tuple(r[c] for c in schemas.ORDER_NAMES)
+    assert applied == after
