@@ -25,13 +25,25 @@ def _differs(columns: Sequence[str]) -> Column:
     return diff
 
 
+def _keys_landed_between(df: DataFrame, keys: Sequence[str], t1, t2) -> DataFrame:
+    """The rows of keys that have a row landed in (t1, t2].
+
+    Only those keys can have different states at t1 and t2, so the state
+    aggregation runs over their rows alone.  The landing-time filter reaches
+    the scan, and the (usually few) keys meet the full table in a semi join
+    that the adaptive planner broadcasts while they are small."""
+    lo, hi = (F.lit(t).cast("timestamp_ntz") for t in (t1, t2))
+    landed = df.filter((F.col("landed_at") > lo) & (F.col("landed_at") <= hi)).select(*keys).distinct()
+    return df.join(landed, list(keys), "left_semi")
+
+
 def table_changes(df: DataFrame, keys: Sequence[str], columns: Sequence[str], t1, t2) -> DataFrame:
     """Keys whose state differs between ``t1`` and ``t2``: the key,
     ``change_type`` ('insert', 'update' or 'delete') and the ``columns``
     of the state at ``t2`` (all NULL for a delete).  Only ``columns`` are
     compared, NULL equal to NULL."""
     payload = [c for c in columns if c not in keys]
-    states = states_at(df, keys, {"_old": t1, "_new": t2}, payload)
+    states = states_at(_keys_landed_between(df, keys, t1, t2), keys, {"_old": t1, "_new": t2}, payload)
     old_there, new_there = F.col("_old").isNotNull(), F.col("_new").isNotNull()
     change = (
         F.when(~old_there & new_there, "insert")
