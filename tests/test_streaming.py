@@ -49,13 +49,15 @@ def compare(df, expected_df, drop):
                      [tuple(r) for r in expected_df.select(*cols).collect()], cols)
 
 
-@pytest.mark.parametrize("table,job,drop", [
-    ("order_header", "orders", ("first_loaded_at", "last_updated_at")),
-    ("cust_accounts", "customers", ("load_timestamp",)),
-    ("order_line", "lines", ("load_timestamp",)),
+@pytest.mark.parametrize("table,job,drop,scale", [
+    ("order_header", "orders", ("first_loaded_at", "last_updated_at"), SCALE),
+    ("cust_accounts", "customers", ("load_timestamp",), SCALE),
+    ("order_line", "lines", ("load_timestamp",), SCALE),
+    ("order_header", "orders", ("first_loaded_at", "last_updated_at"), "odd"),
+    ("cust_accounts", "customers", ("load_timestamp",), "odd"),
 ])
-def test_export_stream_to_silver_with_restart(spark, scratch, table, job, drop):
-    base = data_dir(SCALE)
+def test_export_stream_to_silver_with_restart(spark, scratch, table, job, drop, scale):
+    base = data_dir(scale)
     raw = RawTables(spark, base)
     folder = os.path.join(scratch, "in")
     os.makedirs(folder)
