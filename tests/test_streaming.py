@@ -128,7 +128,7 @@ def test_order_file_ingest_stream_once_per_file(spark, scratch):
     compare(bronze, expected, ())
 
 
-def replay_orders(base, run_ts0):
+def replay_orders(base, run_ts0, scale=SCALE):
     """Orders silver after applying accepted orders files one at a time, in
     landing order, in plain Python."""
     header = pq.read_table(f"{base}/order_header.parquet").to_pylist()
@@ -141,7 +141,7 @@ def replay_orders(base, run_ts0):
             current[k] = r
     table = {k: {**{c: r[c] for c in schemas.ORDER_NAMES}, "source_file": r["source_file"],
                  "first_loaded_at": run_ts0, "last_updated_at": run_ts0} for k, r in current.items()}
-    loaded, _ = brute_force(landing_rows(SCALE), "orders")
+    loaded, _ = brute_force(landing_rows(scale), "orders")
     by_file = {}
     for rec in loaded:
         by_file.setdefault((rec[2], rec[0]), []).append(rec)
@@ -160,8 +160,9 @@ def replay_orders(base, run_ts0):
     return table
 
 
-def test_incremental_orders_silver_matches_file_by_file_replay(spark, scratch):
-    base = data_dir(SCALE)
+@pytest.mark.parametrize("scale", [SCALE, "odd"])
+def test_incremental_orders_silver_matches_file_by_file_replay(spark, scratch, scale):
+    base = data_dir(scale)
     raw = RawTables(spark, base)
     folder = os.path.join(scratch, "in")
     os.makedirs(folder)
@@ -177,7 +178,7 @@ def test_incremental_orders_silver_matches_file_by_file_replay(spark, scratch):
     land(parts[2:], folder)
     final = run()
     cols = schemas.ORDER_NAMES + ["source_file", "first_loaded_at", "last_updated_at"]
-    expected = replay_orders(base, jobs.RUN_TS)
+    expected = replay_orders(base, jobs.RUN_TS, scale)
     got = {r.o_orderkey: tuple(r) for r in final.select(*cols).collect()}
     assert set(got) == set(expected)
     assert_same_rows(list(got.values()), [tuple(v[c] for c in cols) for v in expected.values()], cols)
