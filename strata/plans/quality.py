@@ -112,10 +112,13 @@ def ship_before_order(order_line: DataFrame, order_header: DataFrame) -> DataFra
 
     Order rows are first reduced to (order key, order date, copies), so a
     line meets each distinct date of its order once and the copies count
-    is summed instead of joining every repeated row.
+    is summed instead of joining every repeated row.  They are partitioned
+    by order key before that reduction, which the join then reuses.
     """
     dates = (
         order_header.filter(F.col("o_orderkey").isNotNull() & F.col("o_orderdate").isNotNull())
+        .select("o_orderkey", "o_orderdate")
+        .repartition("o_orderkey")
         .groupBy("o_orderkey", "o_orderdate").agg(F.count(F.lit(1)).alias("_copies"))
     )
     lines = order_line.select("l_orderkey", "l_shipdate").filter(F.col("l_shipdate").isNotNull())
