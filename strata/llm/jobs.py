@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.llm.near_copies import link_near_copies
 from strata.llm.packing import pack_documents
 from strata.llm.repeats import remove_repeats
 from strata.llm.token_counts import count_tokens
@@ -23,3 +24,8 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Words of every document that repeat a passage of an earlier one."""
     return remove_repeats(read_table(spark, base, "documents")).drop("kept_text")
+
+
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return link_near_copies(read_table(spark, base, "documents"))
