@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.llm.near_copies import link_near_copies
 from strata.llm.packing import pack_documents
 from strata.llm.repeats import remove_repeats
 from strata.llm.token_counts import count_tokens
+from strata.llm.toxicity import learn, score_toxicity
 from strata.sources.tables import read_table
 
 
@@ -29,3 +31,11 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return link_near_copies(read_table(spark, base, "documents"))
+
+
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    field = learn(docs, labels.where(~held_out), "doc_id", "text", "toxic")
+    return score_toxicity(docs, field).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
