@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.decontamination import find_leaks
 from strata.llm.near_copies import link_near_copies
 from strata.llm.packing import pack_documents
 from strata.llm.repeats import remove_repeats
 from strata.llm.token_counts import count_tokens
 from strata.llm.toxicity import learn, score_toxicity
+from strata.llm.top_vectors import top_inner_products
 from strata.sources.tables import read_table
 
 
@@ -39,3 +41,14 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     field = learn(docs, labels.where(~held_out), "doc_id", "text", "toxic")
     return score_toxicity(docs, field).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def leaked_benchmark_items(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    return find_leaks(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all vectors."""
+    vectors = read_table(spark, base, "embeddings")
+    return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
