@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.archives import archive_pages
 from strata.llm.decontamination import find_leaks
 from strata.llm.near_copies import link_near_copies
 from strata.llm.packing import pack_documents
@@ -52,3 +53,8 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all vectors."""
     vectors = read_table(spark, base, "embeddings")
     return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def page_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Archive every page and list the records as read back."""
+    return archive_pages(read_table(spark, base, "pages")).drop("payload", "url")
