@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.words import LOWER_CODES, Texts, grouped, mix, span_hashes, text_blocks, word_spans
 
-SAMPLE = 2500     # labelled documents of either label that the field learns from
+SAMPLE = 1500     # labelled documents of either label that the field learns from
 STEPS = 60
 MARKED_SHARE = 0.9  # of a word's places that are in toxic documents, for it to mark toxic tokens
 
