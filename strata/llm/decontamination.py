@@ -10,12 +10,15 @@ in line.  Only DataFrame functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.storage import persist
 
 WINDOW = 8
+STRIDE = 4                       # every fourth run of a document is looked up at first
 SHARE = 0.3                      # of an item's runs that a document must hold
 BROADCAST_WINDOWS = 1_000_000    # benchmark runs up to which they are sent to every executor
 UNITS = "mm|cm|m|km|g|kg|t|l|ml|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inches|pounds?|dollars?|euros?|cents?|percent|degrees?|meters?|metres?|kilometers?|kilometres?|grams?|kilograms?|liters?|litres?"
@@ -29,17 +32,36 @@ def _values(text: Column) -> Column:
 
 
 def _template(values: Column) -> Column:
-    typed = F.regexp_replace(F.regexp_replace(values, r"@\S*", "@"), r"\S*\p{N}\S*", "#")
+    typed = F.regexp_replace(F.regexp_replace(values, r"@\S*", "@"), r"(?<!\S)[^\s\p{N}]*+\p{N}\S*", "#")
     return F.lower(F.regexp_replace(typed, rf"(?<=# )(?:{UNITS})(?= |$)", "%"))
 
 
-def _runs(df: DataFrame, window: int, *keep: str) -> DataFrame:
-    """One row per run of ``window`` template words: its hash, place and values."""
-    words = df.withColumn("values", F.split(_values(F.col("text")), " ")).withColumn("template", F.split(_template(F.array_join("values", " ")), " "))
-    runs = words.where(F.size("template") >= window).withColumn("at", F.explode(F.sequence(F.lit(1), F.size("template") - window + 1)))
-    here = F.slice("template", F.col("at"), window)
-    slots = F.filter(F.arrays_zip(here.alias("t"), F.slice("values", F.col("at"), window).alias("v")), lambda x: x["t"].isin("#", "@", "%"))
-    return runs.select(*keep, "at", F.xxhash64(here).alias("run"), F.transform(slots, lambda x: x["v"]).alias("slots"))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used.
+    (Catalyst would put a column's expression wherever the column stands, and
+    compute it again for every run.)"""
+    return F.transform(F.array(value), use)[0]
+
+
+def _places(words: Column, window: int, stride: int) -> Column:
+    """Where runs begin; null for a text shorter than one."""
+    last = F.size(words) - window + 1
+    return F.when(last >= 1, F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(stride)))
+
+
+def _runs(df: DataFrame, window: int, key: str) -> DataFrame:
+    """One row per run of ``window`` template words: its place, hash and values."""
+
+    def runs(values: Column, template: Column) -> Column:
+        def run(i: Column) -> Column:
+            here = F.slice(template, i, window)
+            slots = F.filter(F.arrays_zip(here.alias("t"), F.slice(values, i, window).alias("v")), lambda x: x["t"].isin("#", "@", "%"))
+            return F.struct(i.alias("at"), F.xxhash64(here).alias("run"), F.transform(slots, lambda x: x["v"]).alias("slots"))
+
+        return F.transform(_places(template, window, 1), run)
+
+    found = _once(_values(F.col("text")), lambda text: _once(F.split(text, " "), lambda values: _once(F.split(_template(text), " "), lambda template: runs(values, template))))
+    return df.select(key, F.inline_outer(found)).where("run is not null")  # the plain form computes it again in a filter
 
 
 def find_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW, share: float = SHARE) -> DataFrame:
@@ -47,8 +69,9 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text
 
     ``runs`` counts the item's runs found in line in the document, ``share`` is
     their part of all its runs.  Rows without an id or text, on either side,
-    take no part; neither do items shorter than a run.  Repeated rows count
-    once.  Clean documents have no row.  Other columns aren't returned.
+    take no part; neither do items shorter than a run.  A leak of at least
+    window + STRIDE - 1 template words in a row is always found.  Repeated
+    rows count once.  Clean documents have no row.  Other columns aren't returned.
     """
     docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("item is not null and text is not null")
@@ -56,9 +79,8 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text
     small = known.count() <= BROADCAST_WINDOWS
     held = F.broadcast if small else lambda side: side
 
-    template = F.split(_template(_values(F.col("text"))), " ")
-    hashes = F.transform(F.sequence(F.lit(1), F.size("template") - window + 1), lambda i: F.xxhash64(F.slice("template", i, window)))
-    found = docs.select("id", template.alias("template")).where(F.size("template") >= window).select("id", F.explode(hashes).alias("run"))
+    hashes = _once(F.split(_template(_values(F.col("text"))), " "), lambda words: F.transform(_places(words, window, STRIDE), lambda i: F.xxhash64(F.slice(words, i, window))))
+    found = docs.select("id", F.explode_outer(hashes).alias("run")).where("run is not null")
     suspects = persist(found.join(held(known.select("run").distinct()), "run", "left_semi").select("id").distinct(), "suspects")
 
     met = _runs(docs.join(suspects, "id"), window, "id").join(held(known.select("item", "run", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))), "run")
