@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from strata.llm.archives import archive_pages
 from strata.llm.decontamination import find_leaks
+from strata.llm.likelihood import score_texts
 from strata.llm.near_copies import link_near_copies
 from strata.llm.packing import pack_documents
+from strata.llm.page_text import main_text
 from strata.llm.repeats import remove_repeats
 from strata.llm.token_counts import count_tokens
 from strata.llm.toxicity import learn, score_toxicity
@@ -58,3 +60,15 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def page_archives(spark: SparkSession, base: str) -> DataFrame:
     """Archive every page and list the records as read back."""
     return archive_pages(read_table(spark, base, "pages")).drop("payload", "url")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text(read_table(spark, base, "pages"))
+
+
+def text_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Log-likelihood of every document, learned from four fifths of them."""
+    docs = read_table(spark, base, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    return score_texts(docs.withColumn("held_out", held_out), "held_out")
