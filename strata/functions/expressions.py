@@ -177,10 +177,10 @@ def _masked() -> Column:
 
 
 def _role_kind(role: str | None) -> str:
-    r = (role or "").strip().lower()
-    if r in ADMIN_ROLES:
+    """Roles are compared exactly: any name not listed gets the strictest masks."""
+    if role in ADMIN_ROLES:
         return "admin"
-    if r in ANALYST_ROLES:
+    if role in ANALYST_ROLES:
         return "analyst"
     return "other"
 

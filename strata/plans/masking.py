@@ -94,8 +94,7 @@ ROLE_VARIABLE = "strata_role"
 
 
 def _case(column: str, admin: str, analyst: str, other: str) -> str:
-    role = f"lower(trim(coalesce({ROLE_VARIABLE}, '')))"
-    return (f"CASE WHEN {role} = 'admin' THEN {admin} WHEN {role} = 'analyst' THEN {analyst} "
+    return (f"CASE WHEN {ROLE_VARIABLE} = 'admin' THEN {admin} WHEN {ROLE_VARIABLE} = 'analyst' THEN {analyst} "
             f"ELSE {other} END AS {column}")
 
 

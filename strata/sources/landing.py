@@ -36,10 +36,14 @@ from pyspark.sql import types as T
 
 from strata import schemas
 
-# One field: optional blanks, then a quoted value ("" inside) or an
-# unquoted run of escaped or ordinary characters, then optional blanks,
-# ending at a comma or the end of the record.
-FIELD_PATTERN = r'(?:\A|,)[ \t]*("(?:[^"]|"")*"|(?:\\.|[^,\\])*?)[ \t]*(?=,|\z)'
+# One field of a record that a comma was put before: blanks, then a quoted
+# value ("" inside) or a run of escaped and ordinary characters, without the
+# blanks behind it.  No repeat gives back what it took, so a field of any
+# length needs no stack.
+FIELD_PATTERN = (
+    r',[ \t]*+("(?:[^"]++|"")*+"(?=[ \t]*+(?:,|\z))'
+    r'|(?:[ \t]*+(?:[^,\\ \t]++|(?s:\\.)|\\\z))*+)[ \t]*+'
+)
 
 
 @dataclass(frozen=True)
@@ -156,7 +160,7 @@ def parse_landed_files(landing: DataFrame, target_table: str) -> DataFrame:
     the field pattern once and each field is cleaned once."""
     layout = LAYOUTS[target_table]
     files = landing.filter(F.col("target_table") == target_table)
-    split = F.transform(_records(F.col("content")), lambda l: F.regexp_extract_all(l, F.lit(FIELD_PATTERN), 1))
+    split = F.transform(_records(F.col("content")), lambda l: F.regexp_extract_all(F.concat(F.lit(","), l), F.lit(FIELD_PATTERN), 1))
     cleaned = F.transform(split, lambda fs: F.transform(fs, _clean))
     typed = F.transform(cleaned, lambda fs, i: _typed_record(fs, i, layout))
     parsed = files.select("file_name", "target_table", "landed_at", typed.alias("records"))

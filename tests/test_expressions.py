@@ -139,3 +139,9 @@ def test_masked_view_follows_session_role(spark):
         spark.sql(f"SET VAR strata_role = '{role}'")
         got = sorted(tuple(r) for r in spark.sql(f"SELECT * FROM {view}").collect())
         assert got == sorted(tuple(r) for r in apply_masks(df, role).collect()), role
+
+
+def test_role_names_are_compared_exactly(spark):
+    df = spark.createDataFrame([("a@b.c",)], "email string")
+    for role in ("ADMIN", " admin ", "Analyst", None):
+        assert df.select(X.mask_email("email", role)).first()[0] == X.MASKED

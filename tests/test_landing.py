@@ -9,6 +9,8 @@ from decimal import Decimal, InvalidOperation
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from strata.sources import landing as L
 from tests.support import assert_same_rows, data_dir
 
@@ -189,3 +191,16 @@ def test_load_csv_folder_matches_landing_table(spark, scratch):
     assert got.count() == len(expected)
     keys = sorted((os.path.basename(r.source_file), r.record_no, r.o_orderkey) for r in got.collect())
     assert keys == sorted((os.path.basename(r[0]), r[1], r[3]) for r in expected)
+
+
+@pytest.mark.parametrize("record, fields", [
+    (",b", [None, "b"]),
+    ("a,b\\", ["a", "b\\"]),
+    ("a , \"x, \"\"y\"\"\" ,", ["a", 'x, "y"', None]),
+    ("a\\,b  ,c", ["a,b", "c"]),
+    ("a b\\  ,c", ["a b ", "c"]),
+    ("x" * 100_000 + "," + "y z " * 30_000, ["x" * 100_000, ("y z " * 30_000).strip()]),
+])
+def test_fields_of_a_record(spark, record, fields):
+    split = F.transform(F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(L.FIELD_PATTERN), 1), L._clean)
+    assert spark.createDataFrame([(record,)], "line string").select(split).first()[0] == fields
