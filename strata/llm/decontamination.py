@@ -3,8 +3,9 @@
 Texts become templates: numbers, names and units turn into typed
 placeholders, signs and case go.  Runs of WINDOW template words are joined by
 hash with those of the benchmark.  Where they meet, the values behind the
-placeholders must map one to one, as in a question asked again with other
-parameters.  An item counts as leaked if a document holds enough of its runs
+placeholders must map one to one over the whole passage, as in a question
+asked again with other parameters; if they don't, only runs with the item's
+own values count.  An item counts as leaked if a document holds enough of its runs
 in line.  Only DataFrame functions are used.
 """
 
@@ -84,9 +85,13 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text
     suspects = persist(found.join(held(known.select("run").distinct()), "run", "left_semi").select("id").distinct(), "suspects")
 
     met = _runs(docs.join(suspects, "id"), window, "id").join(held(known.select("item", "run", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))), "run")
-    pairs = F.array_distinct(F.arrays_zip("slots", "item_slots"))
-    consistent = (F.size(pairs) == F.size(F.array_distinct("slots"))) & (F.size(pairs) == F.size(F.array_distinct("item_slots")))
-    in_line = met.where(consistent).groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.count_distinct("item_at").alias("runs"))
+    in_line = met.groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.count_distinct("item_at").alias("all_runs"),
+        F.count_distinct(F.when(F.col("slots") == F.col("item_slots"), F.col("item_at"))).alias("same_runs"),
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "item_slots")))).alias("pairs"),
+    )
+    one_to_one = [F.size("pairs") == F.size(F.array_distinct(F.col("pairs")[side])) for side in ("slots", "item_slots")]
+    in_line = in_line.withColumn("runs", F.when(one_to_one[0] & one_to_one[1], F.col("all_runs")).otherwise(F.col("same_runs")))
     totals = known.groupBy("item").agg(F.max("at").alias("total"))
     return (
         in_line.groupBy("id", "item").agg(F.max("runs").alias("runs")).join(held(totals), "item")
