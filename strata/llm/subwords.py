@@ -112,7 +112,11 @@ class Encoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block, and for each text where its ids start."""
-        starts, numbers = self.pieces(texts)
+        return self.ids_of(texts, *self.pieces(texts))
+
+    def ids_of(self, texts: Texts, starts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same from the block's pieces.  Numbers hold until pieces are
+        looked up again, as the store may then be emptied."""
         sizes = self.ends[numbers + 1] - self.ends[numbers]
         total = np.concatenate([[0], np.cumsum(sizes)])
         take = np.arange(total[-1]) + np.repeat(self.ends[numbers] - total[:-1], sizes)
