@@ -21,11 +21,12 @@ from strata.defaults import AS_OF, CHANGES_FROM, CHANGES_TO, LATER_TS, RUN_TS
 from strata.operators.changes import pending_changes, table_changes
 from strata.operators.merge import upsert_counts
 from strata.plans import analytics as A
+from strata.plans import behaviour as B
 from strata.plans import enrich as E
 from strata.plans import gold as G
 from strata.plans import layers, masking, profiling as P, quality as Q, reports as R
 from strata.plans import silver as S
-from strata.plans.current import current_customers, current_orders
+from strata.plans.current import current_customers, current_lines, current_orders
 from strata.plans.cycle import refresh_cycle
 from strata.session import checkpoint_root, tune
 from strata.sources import landing as L
@@ -383,8 +384,9 @@ def order_year_quarters(spark, base, run_ts=RUN_TS):
     return E.order_year_quarters(orders_silver(spark, base, run_ts))
 
 
-def line_discount_percent(spark, base, run_ts=RUN_TS):
-    return E.line_discount_percent(lineitem_silver(spark, base, run_ts))
+def line_discount_percent(spark, base):
+    return E.line_discount_percent(
+        current_lines(_raw(spark, base).order_line, [*schemas.LINE_KEY, "l_extendedprice", "l_discount"]))
 
 
 def order_comment_sentiment(spark, base, run_ts=RUN_TS):
@@ -400,9 +402,9 @@ def shipment_delay_by_mode(spark, base, run_ts=RUN_TS):
     return E.shipment_delay_by_mode(lineitem_silver(spark, base, run_ts))
 
 
-def shipment_distances(spark, base, run_ts=RUN_TS):
+def shipment_distances(spark, base):
     raw = _raw(spark, base)
-    return E.shipment_distances(lineitem_silver(spark, base, run_ts), raw.supplier_accounts,
+    return E.shipment_distances(current_lines(raw.order_line, [*schemas.LINE_KEY, "l_suppkey"]), raw.supplier_accounts,
                                 raw.order_header, raw.cust_accounts, raw.geo_nation)
 
 
@@ -476,6 +478,24 @@ def analytics_batch_run(spark, base, as_of=AS_OF, run_ts=RUN_TS, out_root=None):
 
 # ---------------------------------------------------------------- change capture
 
+def customer_cohort_retention(spark, base):
+    return B.cohort_retention(_raw(spark, base).order_header)
+
+
+def customer_history(spark, base, out=None):
+    """Write the history of customer details to ``out`` and return it."""
+    return save_table(B.customer_history(_raw(spark, base).cust_accounts), out or work_dir(spark, "customer_history"))
+
+
+def products_bought_together(spark, base):
+    return B.products_bought_together(_raw(spark, base).order_line)
+
+
+def order_total_reconciliation(spark, base):
+    raw = _raw(spark, base)
+    return B.order_total_reconciliation(raw.order_header, raw.order_line)
+
+
 def order_change_capture(spark, base, t1=CHANGES_FROM, t2=CHANGES_TO):
     return table_changes(_raw(spark, base).order_header, schemas.ORDER_KEY, schemas.ORDER_NAMES, t1, t2)
 

@@ -8,7 +8,7 @@ tables and compares the rows.
 """
 
 from strata.operators import changes
-from strata.plans import analytics, enrich, gold, layers, masking, profiling, quality, reports, silver
+from strata.plans import analytics, behaviour, enrich, gold, layers, masking, profiling, quality, reports, silver
 
 ORACLES: dict[str, str] = {
     "latest_order_versions": silver.LATEST_ORDER_VERSIONS_SQL,
@@ -65,6 +65,10 @@ ORACLES: dict[str, str] = {
     "customer_retention": analytics.CUSTOMER_RETENTION_SQL,
     "retention_metrics": analytics.RETENTION_METRICS_SQL,
     "order_count_distribution": analytics.ORDER_COUNT_DISTRIBUTION_SQL,
+    "customer_cohort_retention": behaviour.COHORT_RETENTION_SQL,
+    "customer_history": behaviour.CUSTOMER_HISTORY_SQL,
+    "products_bought_together": behaviour.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "order_total_reconciliation": behaviour.ORDER_TOTAL_RECONCILIATION_SQL,
     "order_change_capture": changes.ORDER_CHANGE_CAPTURE_SQL,
     "pending_change_counts": changes.PENDING_CHANGE_COUNTS_SQL,
 }

@@ -40,8 +40,8 @@ def order_year_quarters(orders_silver: DataFrame) -> DataFrame:
     return orders_silver.select("o_orderkey", "o_orderdate", X.year_quarter("o_orderdate").alias("year_quarter"))
 
 
-def line_discount_percent(lineitem_silver: DataFrame) -> DataFrame:
-    return lineitem_silver.select(
+def line_discount_percent(lines: DataFrame) -> DataFrame:
+    return lines.select(
         "l_orderkey", "l_linenumber", X.discount_percent("l_extendedprice", "l_discount").alias("discount_percent"))
 
 
@@ -55,10 +55,10 @@ def balance_projection(customers: DataFrame, rate: float = 0.05, years: float =
                             X.future_value("c_acctbal", rate, years, compounds).alias("future_value"))
 
 
-def shipment_distances(lineitem_silver: DataFrame, supplier_accounts: DataFrame, order_header: DataFrame,
+def shipment_distances(lines: DataFrame, supplier_accounts: DataFrame, order_header: DataFrame,
                        cust_accounts: DataFrame, geo_nation: DataFrame) -> DataFrame:
     """Great-circle distance between the supplier's and the customer's
-    nation for every silver line.
+    nation for every current line.
 
     Each line needs its order's customer's nation.  Instead of carrying
     customer rows to the lines, orders are first reduced to (order key,
@@ -76,7 +76,7 @@ def shipment_distances(lineitem_silver: DataFrame, supplier_accounts: DataFrame,
                     F.col("n_lat").alias("_slat"), F.col("n_lon").alias("_slon"))
     cn = nat.select(F.col("n_nationkey").alias("_ck"), F.col("n_name").alias("customer_nation"),
                     F.col("n_lat").alias("_clat"), F.col("n_lon").alias("_clon"))
-    lines = lineitem_silver.select("l_orderkey", "l_linenumber", "l_suppkey")
+    lines = lines.select("l_orderkey", "l_linenumber", "l_suppkey")
     joined = (
         lines.join(sups, lines["l_suppkey"] == sups["s_suppkey"], "left")
         .join(order_nation, F.col("l_orderkey") == order_nation["o_orderkey"], "left")
