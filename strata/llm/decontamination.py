@@ -1,12 +1,14 @@
 """Benchmark questions in documents, also with other numbers, names or units.
 
 Texts become templates: numbers, names and units turn into typed
-placeholders, signs and case go.  Runs of WINDOW template words are joined by
-hash with those of the benchmark.  Where they meet, the values behind the
-placeholders must map one to one over the whole passage, as in a question
-asked again with other parameters; if they don't, only runs with the item's
-own values count.  An item counts as leaked if a document holds enough of its runs
-in line.  Only DataFrame functions are used.
+placeholders, signs and case go.  A name of several words is one placeholder.
+Runs of WINDOW template words are joined by hash with those of the benchmark.
+Words put in or left out move the rest of an item, so a passage is made of
+stretches, each in line with the item.  The values behind the placeholders
+must map one to one over the whole passage, as in a question asked again with
+other parameters; where they don't, only runs with the item's own values
+count.  An item counts as leaked if a passage holds enough of its runs.  Only
+DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -22,13 +24,17 @@ WINDOW = 8
 STRIDE = 4                       # every fourth run of a document is looked up at first
 SHARE = 0.3                      # of an item's runs that a document must hold
 BROADCAST_WINDOWS = 1_000_000    # benchmark runs up to which they are sent to every executor
+# Two to four name words in a row.  Longer rows are titles or headings, which keep their words apart.
+_MORE = r"(?<=[\p{L}\p{N}])\s(@\S++)"
+NAME = rf"@(?<!@\S{{0,40}}[\p{{L}}\p{{N}}]\s@)(\S++){_MORE}(?:{_MORE})?+(?:{_MORE})?+(?!(?<=[\p{{L}}\p{{N}}])\s@)"
 UNITS = "mm|cm|m|km|g|kg|t|l|ml|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inches|pounds?|dollars?|euros?|cents?|percent|degrees?|meters?|metres?|kilometers?|kilometres?|grams?|kilograms?|liters?|litres?"
 
 
 def _values(text: Column) -> Column:
-    """The text with names marked and signs gone; its words keep their places."""
+    """The text with names marked and joined, and signs gone."""
     named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:][ \t\n])(?=\p{Lu})", "@")
-    bare = F.regexp_replace(named, r"[^\p{L}\p{N}@\s]+|@(?!\p{Lu})", "")
+    joined = F.regexp_replace(named, NAME, "@$1$2$3$4")
+    bare = F.regexp_replace(joined, r"[^\p{L}\p{N}@\s]+|@(?!\p{Lu})", "")
     return F.trim(F.regexp_replace(bare, r"\s+", " "))
 
 
@@ -65,11 +71,25 @@ def _runs(df: DataFrame, window: int, key: str) -> DataFrame:
     return df.select(key, F.inline_outer(found)).where("run is not null")  # the plain form computes it again in a filter
 
 
+def _one_to_one(pairs: Column) -> Column:
+    return (F.size(pairs) == F.size(F.array_distinct(pairs["slots"]))) & (F.size(pairs) == F.size(F.array_distinct(pairs["item_slots"])))
+
+
+def _join_stretches(stretches: Column) -> Column:
+    """Item runs of all stretches whose values agree, taken from the longest on."""
+
+    def add(passage: Column, stretch: Column) -> Column:
+        both = F.struct(*(F.array_union(passage[x], stretch["held"][x]).alias(x) for x in ("places", "pairs")))
+        return _once(both, lambda x: F.when(_one_to_one(x["pairs"]), x).otherwise(passage))
+
+    return F.aggregate(stretches, stretches[0]["held"], add)["places"]
+
+
 def find_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW, share: float = SHARE) -> DataFrame:
     """(id, item, ``runs``, ``share``) for every document that holds a benchmark item.
 
-    ``runs`` counts the item's runs found in line in the document, ``share`` is
-    their part of all its runs.  Rows without an id or text, on either side,
+    ``runs`` counts the item's different runs found in one passage of the
+    document, ``share`` is their part of all its runs.  Rows without an id or text, on either side,
     take no part; neither do items shorter than a run.  A leak of at least
     window + STRIDE - 1 template words in a row is always found.  Repeated
     rows count once.  Clean documents have no row.  Other columns aren't returned.
@@ -85,16 +105,23 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text
     suspects = persist(found.join(held(known.select("run").distinct()), "run", "left_semi").select("id").distinct(), "suspects")
 
     met = _runs(docs.join(suspects, "id"), window, "id").join(held(known.select("item", "run", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))), "run")
-    in_line = met.groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.count_distinct("item_at").alias("all_runs"),
-        F.count_distinct(F.when(F.col("slots") == F.col("item_slots"), F.col("item_at"))).alias("same_runs"),
+    totals = known.groupBy("item").agg(F.max("at").alias("total"))
+    stretches = met.groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.collect_set("item_at").alias("places"),
+        F.collect_set(F.when(F.col("slots") == F.col("item_slots"), F.col("item_at"))).alias("same"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "item_slots")))).alias("pairs"),
+    ).join(held(totals), "item")
+    own = F.struct(F.col("same").alias("places"), F.filter("pairs", lambda x: x["slots"] == x["item_slots"]).alias("pairs"))
+    stretches = stretches.withColumn("held", F.when(_one_to_one(F.col("pairs")), F.struct("places", "pairs")).otherwise(own))
+    # stretches moved against each other by less than the item's length meet in one of two overlapping ranges
+    near = F.floor(F.col("shift") / (F.col("total") + window - 1))
+    passages = stretches.withColumn("range", F.explode(F.array(near, near + 1))).groupBy("id", "item", "total", "range").agg(
+        F.sort_array(F.collect_list(F.struct((-F.size("held.places")).alias("order"), "shift", "held"))).alias("stretches"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("same")))).alias("same_runs"),
     )
-    one_to_one = [F.size("pairs") == F.size(F.array_distinct(F.col("pairs")[side])) for side in ("slots", "item_slots")]
-    in_line = in_line.withColumn("runs", F.when(one_to_one[0] & one_to_one[1], F.col("all_runs")).otherwise(F.col("same_runs")))
-    totals = known.groupBy("item").agg(F.max("at").alias("total"))
+    runs = F.greatest(F.size(_join_stretches(F.col("stretches"))), "same_runs")
     return (
-        in_line.groupBy("id", "item").agg(F.max("runs").alias("runs")).join(held(totals), "item")
+        passages.groupBy("id", "item", "total").agg(F.max(runs).alias("runs"))
         .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "runs", (F.col("runs") / F.col("total")).alias("share"))
         .where(F.col("share") >= share)
     )
