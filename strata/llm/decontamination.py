@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed
 placeholders, signs and case go.  A name of several words is one placeholder.
-Runs of WINDOW template words are joined by hash with those of the benchmark.
+Runs of WINDOW template words are joined by hash with those of the benchmark;
+a shorter item is one run of its own length.
 Words put in or left out move the rest of an item, so a passage is made of
 stretches, each in line with the item.  The values behind the placeholders
 must map one to one over the whole passage, as in a question asked again with
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from strata.llm.storage import persist
 
 WINDOW = 8
-STRIDE = 4                       # every fourth run of a document is looked up at first
+PIECE = 5                        # words looked up at first, at so many places that every run holds a whole piece
+FIXED = 3                        # words besides placeholders by which a short item is known with other values
 SHARE = 0.3                      # of an item's runs that a document must hold
 BROADCAST_WINDOWS = 1_000_000    # benchmark runs up to which they are sent to every executor
 # Two to four name words in a row.  Longer rows are titles or headings, which keep their words apart.
@@ -50,24 +52,36 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _places(words: Column, window: int, stride: int) -> Column:
-    """Where runs begin; null for a text shorter than one."""
-    last = F.size(words) - window + 1
-    return F.when(last >= 1, F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(stride)))
+def _places(words: Column, length: int | Column, stride: int = 1) -> Column:
+    """Where runs begin; none in a text shorter than one."""
+    last = F.size(words) - length + 1
+    return F.when(last >= 1, F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(stride))).otherwise(F.array().cast("array<int>"))
 
 
-def _runs(df: DataFrame, window: int, key: str) -> DataFrame:
-    """One row per run of ``window`` template words: its place, hash and values."""
+def _pieces(text: Column, places: Callable[[Column], list[tuple[int | Column, int]]]) -> Column:
+    """Hashes of template words in a row, for every length and stride."""
 
-    def runs(values: Column, template: Column) -> Column:
+    def hashes(words: Column) -> Column:
+        return F.flatten(F.array(*(F.transform(_places(words, n, stride), lambda i: F.xxhash64(F.slice(words, i, n))) for n, stride in places(words))))
+
+    return _once(F.split(_template(_values(text)), " "), hashes)
+
+
+def _runs(df: DataFrame, lengths: Callable[[Column], list[int | Column]], key: str) -> DataFrame:
+    """One row per run of template words: its place, length, hash and values."""
+
+    def runs(values: Column, template: Column, length: int | Column) -> Column:
         def run(i: Column) -> Column:
-            here = F.slice(template, i, window)
-            slots = F.filter(F.arrays_zip(here.alias("t"), F.slice(values, i, window).alias("v")), lambda x: x["t"].isin("#", "@", "%"))
-            return F.struct(i.alias("at"), F.xxhash64(here).alias("run"), F.transform(slots, lambda x: x["v"]).alias("slots"))
+            here = F.slice(template, i, length)
+            slots = F.filter(F.arrays_zip(here.alias("t"), F.slice(values, i, length).alias("v")), lambda x: x["t"].isin("#", "@", "%"))
+            return F.struct(i.alias("at"), (length if isinstance(length, Column) else F.lit(length)).alias("length"), F.xxhash64(here).alias("run"), F.transform(slots, lambda x: x["v"]).alias("slots"))
+
+        return F.transform(_places(template, length), run)
 
-        return F.transform(_places(template, window, 1), run)
+    def all_runs(values: Column, template: Column) -> Column:
+        return F.flatten(F.array(*(runs(values, template, n) for n in lengths(template))))
 
-    found = _once(_values(F.col("text")), lambda text: _once(F.split(text, " "), lambda values: _once(F.split(_template(text), " "), lambda template: runs(values, template))))
+    found = _once(_values(F.col("text")), lambda text: _once(F.split(text, " "), lambda values: _once(F.split(_template(text), " "), lambda template: all_runs(values, template))))
     return df.select(key, F.inline_outer(found)).where("run is not null")  # the plain form computes it again in a filter
 
 
@@ -90,21 +104,30 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text
 
     ``runs`` counts the item's different runs found in one passage of the
     document, ``share`` is their part of all its runs.  Rows without an id or text, on either side,
-    take no part; neither do items shorter than a run.  A leak of at least
-    window + STRIDE - 1 template words in a row is always found.  Repeated
-    rows count once.  Clean documents have no row.  Other columns aren't returned.
+    take no part; neither do items without a letter or digit.  An item shorter
+    than ``window`` must be held whole, and with its own values if it has fewer
+    than FIXED other words.  Repeated rows count once.  Clean documents have no row.  Other columns aren't returned.
     """
     docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("item is not null and text is not null")
-    known = persist(_runs(items, window, "item").distinct(), "benchmark-runs")
+    items = items.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
+    # inside a line an item's first word can look like a name, which matters to those that are one run
+    inside = items.withColumn("text", F.concat(F.lit(", "), "text"))
+    item_runs = _runs(items, lambda words: [F.least(F.size(words), F.lit(window))], "item")
+    inside_runs = _runs(inside, lambda words: [F.least(F.size(words), F.lit(window))], "item").where(F.col("length") < window)
+    known = persist(item_runs.union(inside_runs).distinct(), "benchmark-runs")
     small = known.count() <= BROADCAST_WINDOWS
     held = F.broadcast if small else lambda side: side
 
-    hashes = _once(F.split(_template(_values(F.col("text"))), " "), lambda words: F.transform(_places(words, window, STRIDE), lambda i: F.xxhash64(F.slice(words, i, window))))
-    found = docs.select("id", F.explode_outer(hashes).alias("run")).where("run is not null")
-    suspects = persist(found.join(held(known.select("run").distinct()), "run", "left_semi").select("id").distinct(), "suspects")
+    lengths = sorted({window, *(r["length"] for r in known.select("length").distinct().collect())})
+    piece = min(PIECE, window)
+    places = [(n, 1) for n in lengths if n < piece] + [(piece, min(n for n in lengths if n >= piece) - piece + 1)]
+    known_pieces = items.union(inside).select(F.explode(_pieces(F.col("text"), lambda words: [(F.least(F.size(words), F.lit(piece)), 1)])).alias("piece")).distinct()
+    found = docs.select("id", F.explode_outer(_pieces(F.col("text"), lambda words: places)).alias("piece")).where("piece is not null")
+    suspects = persist(found.join(held(known_pieces), "piece", "left_semi").select("id").distinct(), "suspects")
 
-    met = _runs(docs.join(suspects, "id"), window, "id").join(held(known.select("item", "run", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))), "run")
+    met = _runs(docs.join(suspects, "id"), lambda words: lengths, "id").drop("length").join(held(known.select("item", "run", "length", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))), "run")
+    met = met.where((F.col("length") == window) | (F.col("length") - F.size("slots") >= FIXED) | (F.col("slots") == F.col("item_slots")))
     totals = known.groupBy("item").agg(F.max("at").alias("total"))
     stretches = met.groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("places"),
