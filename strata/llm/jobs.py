@@ -11,7 +11,9 @@ from strata.llm.likelihood import score_texts
 from strata.llm.near_copies import link_near_copies
 from strata.llm.packing import pack_documents
 from strata.llm.page_text import main_text
+from strata.llm.preferences import learn_preference, score_quality
 from strata.llm.repeats import remove_repeats
+from strata.llm.resampling import resample
 from strata.llm.token_counts import count_tokens
 from strata.llm.toxicity import learn, score_toxicity
 from strata.llm.top_vectors import top_inner_products
@@ -72,3 +74,16 @@ def text_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     return score_texts(docs.withColumn("held_out", held_out), "held_out")
+
+
+def documents_like_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they resemble the benchmark."""
+    return resample(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"), percent=10)
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document, learned from three quarters of the labels."""
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    preference = learn_preference(docs, labels.where(~held_out), "doc_id", "text", "quality")
+    return score_quality(docs, preference).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
