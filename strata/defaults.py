@@ -5,6 +5,7 @@ import datetime as dt
 AS_OF = dt.date(2025, 1, 1)
 RUN_TS = dt.datetime(2025, 1, 2, 0, 0, 0)
 LATER_TS = dt.datetime(2025, 4, 3, 0, 0, 0)
+MASTER_TS = dt.datetime(2025, 5, 10, 0, 0, 0)
 CHANGES_FROM = dt.datetime(2024, 1, 1, 0, 0, 0)
 CHANGES_TO = dt.datetime(2025, 1, 1, 0, 0, 0)
 

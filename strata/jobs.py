@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.defaults import AS_OF, CHANGES_FROM, CHANGES_TO, LATER_TS, RUN_TS
+from strata.defaults import AS_OF, CHANGES_FROM, CHANGES_TO, LATER_TS, MASTER_TS, RUN_TS
 from strata.operators.changes import pending_changes, table_changes
 from strata.operators.merge import upsert_counts
 from strata.plans import analytics as A
@@ -28,6 +28,7 @@ from strata.plans import layers, masking, profiling as P, quality as Q, reports
 from strata.plans import silver as S
 from strata.plans.current import current_customers, current_lines, current_orders
 from strata.plans.cycle import refresh_cycle
+from strata.plans.master import refresh_master_data
 from strata.session import checkpoint_root, tune
 from strata.sources import landing as L
 from strata.sources.tables import RawTables
@@ -177,6 +178,26 @@ def load_customer_files(spark, base, out=None):
     return L.load_to_bronze(_raw(spark, base).landing_files, "customer", out or work_dir(spark, "load_customers"))
 
 
+def load_reference_files(spark, base, out=None):
+    """Typed bronze rows of the landed region, nation, supplier, part and
+    offer files, written with their quarantine lists under ``out``.  Returns
+    all records with their fields as texts."""
+    files = _raw(spark, base).intake_files
+    return L.as_texts(L.load_reference_tables(files, out or work_dir(spark, "load_reference")))
+
+
+def master_data_refresh(spark, base, silver_ts=LATER_TS, run_ts=MASTER_TS, warehouse_root=None):
+    """Apply the landed reference files to the reference tables and correct
+    the names they change in silver; returns line silver.  A warehouse
+    without silver gets it first, built at ``silver_ts``."""
+    raw = _raw(spark, base)
+    root = warehouse_root or work_dir(spark, "warehouse")
+    wh = Warehouse(spark, root)
+    missing = [name for name in ("customer_silver", "lineitem_silver") if wh.latest_version("silver", name) is None]
+    layers.refresh_silver(raw, wh, silver_ts, missing)
+    return refresh_master_data(raw, raw.intake_files, wh, f"{root}/landed", run_ts)["lineitem_silver"]
+
+
 def rejected_landing_files(spark, base, out=None):
     """The quarantine list of every landed file a load rejects, written
     under ``out``."""

@@ -12,14 +12,15 @@ function whose result the caller writes to a new location.  Semantics:
   as a table keyed by a nullable date needs.
 
 The source must hold one row per key (reduce it first, for example with
-``latest_versions``).  The plan touches the target only through a left-anti
-and a left-semi join against the source keys, so when a batch is small the
-adaptive planner broadcasts those keys and the target is never shuffled.
+``latest_versions``).  Both sides are read once and meet in one full outer
+join, where markers tell which side a row came from.  A merge into an empty
+table plans as an insert.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +30,6 @@ from strata.operators.versions import _not_null
 MATCHED = "_matched"
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys, right_prefix: str, null_safe: bool):
-    conds = []
-    for k in keys:
-        lc, rc = left[k], right[f"{right_prefix}{k}"]
-        conds.append(lc.eqNullSafe(rc) if null_safe else lc == rc)
-    cond = conds[0]
-    for c in conds[1:]:
-        cond = cond & c
-    return cond
-
-
 def marked_upsert(
     target: DataFrame,
     source: DataFrame,
@@ -49,28 +39,19 @@ def marked_upsert(
 ) -> DataFrame:
     """The merged table, with a boolean ``_matched`` column: NULL for target
     rows left alone, True for updated rows and False for inserted rows."""
-    keys = list(keys)
     columns = list(target.columns)
-    src = source.select(*columns)
+    src = source.select(*columns, F.lit(True).alias("_new"))
     if not null_safe:
-        src = src.filter(_not_null(keys))
-    src_keys = src.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    untouched = target.join(src_keys, _key_match(target, src_keys, keys, "_s_", null_safe), "left_anti")
-    untouched = untouched.withColumn(MATCHED, F.lit(None).cast("boolean"))
-    old = target.join(src_keys, _key_match(target, src_keys, keys, "_s_", null_safe), "left_semi").select(
-        *[F.col(k).alias(f"_o_{k}") for k in keys],
-        *[F.col(c).alias(f"_old_{c}") for c in keep],
-        F.lit(True).alias(MATCHED),
-    )
-    joined = src.join(old, _key_match(src, old, keys, "_o_", null_safe), "left")
-    changed = joined.select(
-        *[
-            (F.when(F.col(MATCHED), F.col(f"_old_{c}")).otherwise(src[c]) if c in keep else src[c]).alias(c)
-            for c in columns
-        ],
-        F.coalesce(F.col(MATCHED), F.lit(False)).alias(MATCHED),
-    )
-    return untouched.unionByName(changed)
+        src = src.filter(_not_null(list(keys)))
+    old = target.select(*[F.col(c).alias(f"_old_{c}") for c in columns], F.lit(True).alias("_stored"))
+    same = [old[f"_old_{k}"].eqNullSafe(src[k]) if null_safe else old[f"_old_{k}"] == src[k] for k in keys]
+    joined = old.join(src, reduce(lambda a, b: a & b, same), "full")
+    merged = [
+        (F.when(F.col("_stored"), F.col(f"_old_{c}")).otherwise(F.col(c)) if c in keep
+         else F.when(F.col("_new"), F.col(c)).otherwise(F.col(f"_old_{c}"))).alias(c)
+        for c in columns
+    ]
+    return joined.select(*merged, F.when(F.col("_new"), F.coalesce("_stored", F.lit(False))).alias(MATCHED))
 
 
 def upsert(

@@ -50,6 +50,49 @@ CUSTOMER_COLUMNS = [
     ("c_comment", T.StringType()),
 ]
 
+REGION_COLUMNS = [
+    ("r_regionkey", T.LongType()),
+    ("r_name", T.StringType()),
+    ("r_comment", T.StringType()),
+]
+
+NATION_COLUMNS = [
+    ("n_nationkey", T.LongType()),
+    ("n_name", T.StringType()),
+    ("n_regionkey", T.LongType()),
+    ("n_comment", T.StringType()),
+]
+
+SUPPLIER_COLUMNS = [
+    ("s_suppkey", T.LongType()),
+    ("s_name", T.StringType()),
+    ("s_address", T.StringType()),
+    ("s_nationkey", T.LongType()),
+    ("s_phone", T.StringType()),
+    ("s_acctbal", MONEY),
+    ("s_comment", T.StringType()),
+]
+
+PART_COLUMNS = [
+    ("p_partkey", T.LongType()),
+    ("p_name", T.StringType()),
+    ("p_mfgr", T.StringType()),
+    ("p_brand", T.StringType()),
+    ("p_type", T.StringType()),
+    ("p_size", T.LongType()),
+    ("p_container", T.StringType()),
+    ("p_retailprice", MONEY),
+    ("p_comment", T.StringType()),
+]
+
+OFFER_COLUMNS = [
+    ("ps_partkey", T.LongType()),
+    ("ps_suppkey", T.LongType()),
+    ("ps_availqty", T.LongType()),
+    ("ps_supplycost", MONEY),
+    ("ps_comment", T.StringType()),
+]
+
 ORDER_NAMES = [c for c, _ in ORDER_COLUMNS]
 LINE_NAMES = [c for c, _ in LINE_COLUMNS]
 CUSTOMER_NAMES = [c for c, _ in CUSTOMER_COLUMNS]
@@ -73,6 +116,13 @@ TEXT_WIDTHS = {
                    ("l_shipmode", 10), ("l_comment", 44)],
 }
 
+# The same for the two small reference tables, whose rows are checked only as
+# they are loaded.
+REFERENCE_TEXT_WIDTHS = {
+    "geo_region": [("r_name", 25), ("r_comment", 152)],
+    "geo_nation": [("n_name", 25), ("n_comment", 152)],
+}
+
 # The raw tables of the warehouse, in the names their loads give them.
 RAW_TABLES = [
     "geo_region", "geo_nation", "cust_accounts", "supplier_accounts", "part_catalog",

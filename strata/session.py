@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings applied at run time; they change planning only, never results.
 RUNTIME_SETTINGS = {
@@ -26,3 +29,15 @@ def checkpoint_root(spark: SparkSession) -> str | None:
         return value
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     return jdir.get() if jdir.isDefined() else None
+
+
+@contextmanager
+def persisted(df: DataFrame):
+    """Keep ``df`` in memory (spilling to disk) while it is used several
+    times, and release it afterwards.  This caches; it does not cut lineage,
+    so a lost executor's blocks are recomputed from the source."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -35,6 +35,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import schemas
+from strata.session import persisted
+from strata.sources.warehouse import run_together
 
 # One field of a record that a comma was put before: blanks, then a quoted
 # value ("" inside) or a run of escaped and ordinary characters, without the
@@ -67,17 +69,24 @@ def _fields(columns, widths: dict[str, int]) -> list[Field]:
     return out
 
 
-LAYOUTS = {
-    "orders": _fields(schemas.ORDER_COLUMNS, dict(schemas.TEXT_WIDTHS["order_header"])),
-    "lineitem": _fields(schemas.LINE_COLUMNS, dict(schemas.TEXT_WIDTHS["order_line"])),
-    "customer": _fields(schemas.CUSTOMER_COLUMNS, dict(schemas.TEXT_WIDTHS["cust_accounts"])),
+# What each kind of file loads: its columns, and the raw table whose text
+# widths they are held to.
+BRONZE_COLUMNS = {
+    "orders": (schemas.ORDER_COLUMNS, "order_header"),
+    "lineitem": (schemas.LINE_COLUMNS, "order_line"),
+    "customer": (schemas.CUSTOMER_COLUMNS, "cust_accounts"),
+    "region": (schemas.REGION_COLUMNS, "geo_region"),
+    "nation": (schemas.NATION_COLUMNS, "geo_nation"),
+    "supplier": (schemas.SUPPLIER_COLUMNS, "supplier_accounts"),
+    "part": (schemas.PART_COLUMNS, "part_catalog"),
+    "partsupp": (schemas.OFFER_COLUMNS, "part_supply"),
 }
+EXPORT_KINDS = ("orders", "lineitem", "customer")
+REFERENCE_KINDS = ("region", "nation", "supplier", "part", "partsupp")
 
-BRONZE_SCHEMAS = {
-    "orders": schemas.struct_of(schemas.ORDER_COLUMNS),
-    "lineitem": schemas.struct_of(schemas.LINE_COLUMNS),
-    "customer": schemas.struct_of(schemas.CUSTOMER_COLUMNS),
-}
+_WIDTHS = schemas.TEXT_WIDTHS | schemas.REFERENCE_TEXT_WIDTHS
+LAYOUTS = {kind: _fields(columns, dict(_WIDTHS[table])) for kind, (columns, table) in BRONZE_COLUMNS.items()}
+BRONZE_SCHEMAS = {kind: schemas.struct_of(columns) for kind, (columns, _) in BRONZE_COLUMNS.items()}
 
 
 def read_landing_dir(spark: SparkSession, path: str, target_table: str, glob: str = "*.csv") -> DataFrame:
@@ -137,18 +146,23 @@ def _typed(text: Column, field: Field) -> tuple[Column, Column]:
     return text, present & too_long
 
 
+def _first_bad(failures: list[Column]) -> Column:
+    """Position of the first field that failed, NULL when none did."""
+    return F.coalesce(*[F.when(failed, F.lit(i)) for i, failed in enumerate(failures)])
+
+
 def _typed_record(fields: Column, index: Column, layout: list[Field]) -> Column:
     """Struct of record number, first failing field position and typed
     values, from an array of cleaned field texts."""
-    values, failures = [], []
-    for i, field in enumerate(layout):
-        v, bad = _typed(F.get(fields, i), field)
-        values.append(v.alias(field.name))
-        failures.append(bad)
-    first_bad = F.lit(None).cast("int")
-    for i in reversed(range(len(layout))):
-        first_bad = F.when(failures[i], F.lit(i)).otherwise(first_bad)
-    return F.struct((index + 1).cast("bigint").alias("record_no"), first_bad.alias("bad_field"), *values)
+    typed = [_typed(F.get(fields, i), field) for i, field in enumerate(layout)]
+    values = [value.alias(field.name) for (value, _), field in zip(typed, layout)]
+    return F.struct((index + 1).cast("bigint").alias("record_no"), _first_bad([bad for _, bad in typed]).alias("bad_field"), *values)
+
+
+def _cleaned_records(content: Column) -> Column:
+    """Array of the records' arrays of cleaned field texts."""
+    split = F.transform(_records(content), lambda l: F.regexp_extract_all(F.concat(F.lit(","), l), F.lit(FIELD_PATTERN), 1))
+    return F.transform(split, lambda fs: F.transform(fs, _clean))
 
 
 def parse_landed_files(landing: DataFrame, target_table: str) -> DataFrame:
@@ -160,44 +174,59 @@ def parse_landed_files(landing: DataFrame, target_table: str) -> DataFrame:
     the field pattern once and each field is cleaned once."""
     layout = LAYOUTS[target_table]
     files = landing.filter(F.col("target_table") == target_table)
-    split = F.transform(_records(F.col("content")), lambda l: F.regexp_extract_all(F.concat(F.lit(","), l), F.lit(FIELD_PATTERN), 1))
-    cleaned = F.transform(split, lambda fs: F.transform(fs, _clean))
-    typed = F.transform(cleaned, lambda fs, i: _typed_record(fs, i, layout))
+    typed = F.transform(_cleaned_records(F.col("content")), lambda fs, i: _typed_record(fs, i, layout))
     parsed = files.select("file_name", "target_table", "landed_at", typed.alias("records"))
     bad = F.get(F.filter(F.col("records"), lambda r: r["bad_field"].isNotNull()), 0)
     return parsed.withColumns({"n_records": F.size("records").cast("bigint"), "bad": bad})
 
 
-def load_files(landing: DataFrame, target_table: str) -> DataFrame:
-    """Typed bronze rows of every accepted file: ``source_file``,
+def bronze_rows(parsed: DataFrame, target_table: str) -> DataFrame:
+    """Records of the accepted files among ``parsed``: ``source_file``,
     ``record_no``, ``landed_at`` and the declared columns."""
-    names = [f.name for f in LAYOUTS[target_table]]
-    parsed = parse_landed_files(landing, target_table)
     # Explode only accepted files' records.  Folding the decision into the
     # generator (instead of a filter) keeps the parse evaluated once.
     accepted = F.when(F.col("bad").isNull(), F.col("records"))
     exploded = parsed.select("file_name", "landed_at", F.explode(accepted).alias("r"))
     declared = BRONZE_SCHEMAS[target_table]
     return exploded.select(F.col("file_name").alias("source_file"), F.col("r.record_no"), "landed_at",
-                           *[F.col(f"r.{n}").cast(declared[n].dataType).alias(n) for n in names])
-
-
-def rejected_files(landing: DataFrame, target_tables=("orders", "lineitem", "customer")) -> DataFrame:
-    """Quarantine list: every rejected file with its first failing record
-    number and field name."""
-    parts = []
-    for t in target_tables:
-        names = F.array(*[F.lit(f.name) for f in LAYOUTS[t]])
-        parsed = parse_landed_files(landing, t).filter(F.col("bad").isNotNull())
-        parts.append(parsed.select(
-            "file_name", "target_table", "landed_at",
-            F.col("bad.record_no").alias("bad_record_no"),
-            F.get(names, F.col("bad.bad_field")).alias("bad_column"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+                           *[F.col(f"r.{f.name}").cast(f.dataType).alias(f.name) for f in declared])
+
+
+def load_files(landing: DataFrame, target_table: str) -> DataFrame:
+    """Typed bronze rows of every accepted file of ``target_table``."""
+    return bronze_rows(parse_landed_files(landing, target_table), target_table)
+
+
+def _first_bad_record(records: Column, layout: list[Field]) -> Column:
+    """Number and column of the first record with a value that ``layout``
+    doesn't take, from the records' cleaned field texts; NULL without one."""
+    names = F.array(*[F.lit(field.name) for field in layout])
+
+    def judged(fields: Column, index: Column) -> Column:
+        bad = _first_bad([_typed(F.get(fields, i), field)[1] for i, field in enumerate(layout)])
+        return F.struct((index + 1).cast("bigint").alias("bad_record_no"), F.get(names, bad).alias("bad_column"))
+
+    return F.get(F.filter(F.transform(records, judged), lambda r: r["bad_column"].isNotNull()), 0)
+
+
+def judge_files(landing: DataFrame) -> DataFrame:
+    """Every landed file with ``known`` (some raw table takes it), and the
+    number and column of its first bad record, both NULL if it has none.
+
+    All kinds of files are judged in one pass: they are split alike, and only
+    the layout that the values are held to differs."""
+    files = landing.select("file_name", "target_table", "landed_at", _cleaned_records(F.col("content")).alias("fields"))
+    of_kind = [F.when(F.col("target_table") == kind, _first_bad_record(F.col("fields"), layout)) for kind, layout in LAYOUTS.items()]
+    known = F.coalesce(F.col("target_table").isin(*LAYOUTS), F.lit(False))
+    judged = files.select("file_name", "target_table", "landed_at", known.alias("known"), F.coalesce(*of_kind).alias("bad"))
+    return judged.select("file_name", "target_table", "landed_at", "known", "bad.bad_record_no", "bad.bad_column")
+
+
+def rejected_files(landing: DataFrame, target_tables=EXPORT_KINDS) -> DataFrame:
+    """Quarantine list: every rejected file of ``target_tables`` with its
+    first failing record number and field name."""
+    judged = judge_files(landing.filter(F.col("target_table").isin(*target_tables)))
+    return judged.filter(F.col("bad_column").isNotNull()).drop("known")
 
 
 def file_inventory(landing: DataFrame) -> DataFrame:
@@ -232,19 +261,60 @@ def load_reconciliation(landing: DataFrame, target_tables=("orders", "lineitem",
     return out
 
 
+def _load_parsed(parsed: DataFrame, target_table: str, bronze_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the accepted files among ``parsed`` to ``bronze_path`` and check
+    that each loaded as many rows as it has records.  Returns a scan of the
+    written rows and the list of rejected files."""
+    bronze_rows(parsed, target_table).write.mode("overwrite").parquet(bronze_path)
+    bronze = parsed.sparkSession.read.parquet(bronze_path)
+    loaded = bronze.groupBy("source_file").agg(F.count(F.lit(1)).alias("loaded"))
+    short = parsed.filter(F.col("bad").isNull() & (F.col("n_records") > 0)).join(loaded, F.col("file_name") == F.col("source_file"), "left").filter(
+        F.coalesce(F.col("loaded"), F.lit(0)) != F.col("n_records")).select("file_name").limit(5).collect()
+    if short:
+        raise RuntimeError(f"accepted files did not load whole: {[r.file_name for r in short]}")
+    names = F.array(*[F.lit(f.name) for f in LAYOUTS[target_table]])
+    rejected = parsed.filter(F.col("bad").isNotNull()).select(
+        "file_name", "target_table", "landed_at", F.col("bad.record_no").alias("bad_record_no"),
+        F.get(names, F.col("bad.bad_field")).alias("bad_column"))
+    return bronze, rejected
+
+
 def load_to_bronze(landing: DataFrame, target_table: str, out: str) -> DataFrame:
     """Load the accepted files of ``target_table`` into a typed bronze table
     at ``<out>/bronze``, write the rejected files to ``<out>/quarantine``,
     and check that every accepted file loaded exactly its record count.
-    Returns a scan of the written bronze rows."""
-    spark = landing.sparkSession
+    Each file is parsed once.  Returns a scan of the written bronze rows."""
     out = out.rstrip("/")
-    load_files(landing, target_table).write.mode("overwrite").parquet(f"{out}/bronze")
-    rejected_files(landing, [target_table]).write.mode("overwrite").parquet(f"{out}/quarantine")
-    bronze = spark.read.parquet(f"{out}/bronze")
-    quarantined = spark.read.parquet(f"{out}/quarantine").select("file_name")
-    recon = reconcile_loads(landing, bronze, target_table).join(quarantined, "file_name", "left_anti")
-    short = recon.filter(~F.col("complete")).select("file_name").limit(5).collect()
-    if short:
-        raise RuntimeError(f"accepted files did not load whole: {[r.file_name for r in short]}")
+    with persisted(parse_landed_files(landing, target_table)) as parsed:
+        bronze, rejected = _load_parsed(parsed, target_table, f"{out}/bronze")
+        rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
     return bronze
+
+
+def load_reference_tables(landing: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Load the files of all five reference tables: typed bronze rows to
+    ``<out>/bronze/<kind>``, rejected files to ``<out>/quarantine/<kind>``.
+    The kinds load together.  Returns a scan of each bronze table."""
+    out = out.rstrip("/")
+
+    def load(kind: str) -> DataFrame:
+        with persisted(parse_landed_files(landing, kind)) as parsed:
+            bronze, rejected = _load_parsed(parsed, kind, f"{out}/bronze/{kind}")
+            rejected.write.mode("overwrite").parquet(f"{out}/quarantine/{kind}")
+        return bronze
+
+    return run_together({kind: (lambda k=kind: load(k)) for kind in REFERENCE_KINDS})
+
+
+def as_texts(bronze: dict[str, DataFrame]) -> DataFrame:
+    """Records of several bronze tables in one layout: the declared columns
+    as an array of texts, in order."""
+    parts = [
+        rows.select(F.lit(kind).alias("target_table"), "source_file", "record_no", "landed_at",
+                    F.array(*[F.col(f.name).cast("string") for f in LAYOUTS[kind]]).alias("field_values"))
+        for kind, rows in bronze.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -108,8 +108,8 @@ def brute_force(rows, target):
     return loaded, rejected
 
 
-def landing_rows(scale):
-    t = pq.read_table(f"{data_dir(scale)}/landing_files.parquet").to_pylist()
+def landing_rows(scale, table="landing_files"):
+    t = pq.read_table(f"{data_dir(scale)}/{table}.parquet").to_pylist()
     return [(r["file_name"], r["target_table"], r["landed_at"], r["content"]) for r in t]
 
 
@@ -125,6 +125,23 @@ def test_load_matches_plain_parser(spark, scale, target):
     assert sorted(rejects) == sorted(expected_rejects)
 
 
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_reference_files_match_plain_parser(spark, scale, scratch):
+    rows = landing_rows(scale, "intake_files")
+    landing = spark.read.parquet(f"{data_dir(scale)}/intake_files.parquet")
+    loaded = L.load_reference_tables(landing, scratch)
+    assert set(loaded) == {"region", "nation", "supplier", "part", "partsupp"}
+    expected_texts = []
+    for kind, bronze in loaded.items():
+        expected, expected_rejects = brute_force(rows, kind)
+        assert_same_rows([tuple(r) for r in bronze.collect()], expected, label=f"{scale} {kind}")
+        rejects = spark.read.parquet(f"{scratch}/quarantine/{kind}").collect()
+        assert sorted(map(tuple, rejects)) == sorted(expected_rejects)
+        expected_texts += [(kind, r[0], r[1], [None if v is None else str(v) for v in r[3:]]) for r in expected]
+    texts = [(r.target_table, r.source_file, r.record_no, r.field_values) for r in L.as_texts(loaded).collect()]
+    assert sorted(texts, key=lambda r: r[:3]) == sorted(expected_texts, key=lambda r: r[:3])
+
+
 HEADER = b"o_orderkey,o_custkey,o_orderstatus,o_totalprice,o_orderdate,o_orderpriority,o_clerk,o_shippriority,o_comment"
 
 
