@@ -17,20 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.defaults import AS_OF, CHANGES_FROM, CHANGES_TO, LATER_TS, MASTER_TS, RUN_TS
+from strata.defaults import AS_OF, CHANGES_FROM, CHANGES_TO, CHURN_DATE, LATER_TS, MASTER_TS, RUN_TS
 from strata.operators.changes import pending_changes, table_changes
 from strata.operators.merge import upsert_counts
 from strata.plans import analytics as A
 from strata.plans import behaviour as B
 from strata.plans import enrich as E
 from strata.plans import gold as G
-from strata.plans import layers, masking, profiling as P, quality as Q, reports as R
+from strata.plans import churn, layers, masking, profiling as P, quality as Q, reports as R, stored
 from strata.plans import silver as S
 from strata.plans.current import current_customers, current_lines, current_orders
 from strata.plans.cycle import refresh_cycle
 from strata.plans.master import refresh_master_data
 from strata.session import checkpoint_root, tune
 from strata.sources import landing as L
+from strata.sources.quarantine import log_rejected_files
 from strata.sources.tables import RawTables
 from strata.sources.warehouse import Warehouse, run_together, save_table
 from strata.streaming import exports, landed
@@ -433,7 +434,7 @@ def shipment_distances(spark, base):
 
 def rfm_metrics(spark, base, as_of=AS_OF):
     raw = _raw(spark, base)
-    return A.rfm_metrics(raw.cust_accounts, raw.order_header, as_of)
+    return A.rfm_metrics(current_customers(raw.cust_accounts), current_orders(raw.order_header), as_of)
 
 
 def rfm_scores(spark, base, as_of=AS_OF):
@@ -446,37 +447,37 @@ def rfm_quantile_scores(spark, base, as_of=AS_OF):
 
 def rfm_segmentation(spark, base, as_of=AS_OF, out=None):
     raw = _raw(spark, base)
-    df = A.rfm_segmentation(raw.cust_accounts, raw.order_header, as_of)
+    df = A.rfm_segmentation(current_customers(raw.cust_accounts), current_orders(raw.order_header), as_of)
     return save_table(df, out or work_dir(spark, "customer_rfm_scores"))
 
 
 def rfm_segment_counts(spark, base, as_of=AS_OF):
     raw = _raw(spark, base)
-    return A.rfm_segment_counts(A.rfm_segmentation(raw.cust_accounts, raw.order_header, as_of))
+    return A.rfm_segment_counts(A.rfm_segmentation(current_customers(raw.cust_accounts), current_orders(raw.order_header), as_of))
 
 
 def monthly_sales_trend(spark, base, out=None):
-    df = A.monthly_sales_trend(_raw(spark, base).order_header)
+    df = A.monthly_sales_trend(current_orders(_raw(spark, base).order_header))
     return save_table(df, out or work_dir(spark, "monthly_sales_trend"))
 
 
 def product_performance(spark, base, run_ts=RUN_TS, n=100, out=None):
     raw = _raw(spark, base)
-    df = A.product_performance(lineitem_silver(spark, base, run_ts), raw.order_header, n)
+    df = A.product_performance(lineitem_silver(spark, base, run_ts), current_orders(raw.order_header), n)
     return save_table(df, out or work_dir(spark, "top_products_performance"))
 
 
 def customer_retention(spark, base, out=None):
-    df = A.customer_retention(_raw(spark, base).order_header)
+    df = A.customer_retention(current_orders(_raw(spark, base).order_header))
     return save_table(df, out or work_dir(spark, "customer_retention"))
 
 
 def retention_metrics(spark, base):
-    return A.retention_metrics(A.customer_retention(_raw(spark, base).order_header))
+    return A.retention_metrics(A.customer_retention(current_orders(_raw(spark, base).order_header)))
 
 
 def order_count_distribution(spark, base):
-    return A.order_count_distribution(A.customer_retention(_raw(spark, base).order_header))
+    return A.order_count_distribution(A.customer_retention(current_orders(_raw(spark, base).order_header)))
 
 
 def analytics_batch_run(spark, base, as_of=AS_OF, run_ts=RUN_TS, out_root=None):
@@ -487,17 +488,42 @@ def analytics_batch_run(spark, base, as_of=AS_OF, run_ts=RUN_TS, out_root=None):
     raw = _raw(spark, base)
     saved = run_together({
         "customer_rfm_scores": lambda: save_table(
-            A.rfm_segmentation(raw.cust_accounts, raw.order_header, as_of), f"{root}/customer_rfm_scores"),
-        "monthly_sales_trend": lambda: save_table(A.monthly_sales_trend(raw.order_header), f"{root}/monthly_sales_trend"),
+            A.rfm_segmentation(current_customers(raw.cust_accounts), current_orders(raw.order_header), as_of), f"{root}/customer_rfm_scores"),
+        "monthly_sales_trend": lambda: save_table(A.monthly_sales_trend(current_orders(raw.order_header)), f"{root}/monthly_sales_trend"),
         "top_products_performance": lambda: save_table(
-            A.product_performance(lineitem_silver(spark, base, run_ts), raw.order_header),
+            A.product_performance(lineitem_silver(spark, base, run_ts), current_orders(raw.order_header)),
             f"{root}/top_products_performance"),
-        "customer_retention": lambda: save_table(A.customer_retention(raw.order_header), f"{root}/customer_retention"),
+        "customer_retention": lambda: save_table(A.customer_retention(current_orders(raw.order_header)), f"{root}/customer_retention"),
     })
     return layers.table_row_counts(saved)
 
 
-# ---------------------------------------------------------------- change capture
+def stored_layer_reports(spark, warehouse_root, as_of=AS_OF, out=None):
+    """Save the reports over the silver and gold tables that are stored at
+    ``warehouse_root``; no raw export is read."""
+    tune(spark)
+    return stored.save_reports(Warehouse(spark, warehouse_root), as_of, out or work_dir(spark, "reports"))
+
+
+def gold_drift_audit(spark, warehouse_root, as_of=AS_OF):
+    """Stored gold rows that differ from what stored silver yields."""
+    tune(spark)
+    return stored.gold_drift(Warehouse(spark, warehouse_root), as_of)
+
+
+def stored_versions(spark, warehouse_root):
+    """Every stored version of the silver and gold tables, with its size."""
+    tune(spark)
+    return stored.table_versions(Warehouse(spark, warehouse_root))
+
+
+def customer_churn_risk(spark, base, as_of=CHURN_DATE, out=None):
+    """Save and return how likely each ordering customer is to stop."""
+    orders = current_orders(_raw(spark, base).order_header, ["o_custkey", "o_orderdate"])
+    return save_table(churn.churn_risk(orders, as_of), out or work_dir(spark, "customer_churn_risk"))
+
+
+# ---------------------------------------------------------------- behaviour and change capture
 
 def customer_cohort_retention(spark, base):
     return B.cohort_retention(_raw(spark, base).order_header)
@@ -610,6 +636,14 @@ def streaming_daily_sales(spark, base, root=None, checkpoint=None, files_per_bat
     return exports.stream_daily_sales(stream, root, checkpoint)
 
 
+def quarantine_history(spark, base, until=None, log_root=None):
+    """Bring the quarantine log at ``log_root`` up to ``until`` (by default
+    the last landed file) and return all of it."""
+    raw = _raw(spark, base)
+    files = raw.landing_files.unionByName(raw.intake_files)
+    return log_rejected_files(files, log_root or work_dir(spark, "quarantine_log"), until)
+
+
 def hourly_refresh_cycle(spark, base, since=CHANGES_TO, until=LATER_TS, as_of=AS_OF, warehouse_root=None):
     """One scheduled cycle: load the files landed in (``since``, ``until``]
     into bronze beside the raw exports, count pending changes per table,

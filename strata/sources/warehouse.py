@@ -29,6 +29,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def complete_parts(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below ``path`` whose write completed, by name."""
+    fs, p, jvm = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+    return [f"{path}/{name}" for name in sorted(names) if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS"))]
+
+
 class Warehouse:
     """Versioned Parquet tables under one root folder."""
 
@@ -77,6 +86,11 @@ class Warehouse:
             return None
         return self.spark.read.parquet(f"{self.table_dir(layer, name)}/v={v}")
 
+    def size(self, layer: str, name: str, version: int) -> int:
+        """Bytes of the files that hold one version of a table."""
+        fs, p, _ = _fs(self.spark, f"{self.table_dir(layer, name)}/v={version}")
+        return fs.getContentSummary(p).getLength()
+
     def write(self, df: DataFrame, layer: str, name: str, version: int | None = None) -> DataFrame:
         """Write ``df`` as a new version (the next number unless given) and
         return a scan of what was written."""
