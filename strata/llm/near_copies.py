@@ -3,8 +3,6 @@
 The join follows a token-group matrix.  Similar documents form groups, the
 matrix holds the union of each group's shingles, and a document is compared
 with the members of a group only if enough of its shingles are in the union.
-No pairs within a group are formed, so thousands of copies cost no more than
-their number.
 
 Most documents resemble no other, and a part of their shingles shows it: take
 each set in the order of its hashes.  If two sets reach the similarity, then
@@ -13,7 +11,14 @@ first ``spare + 1 + n // 10`` more than ``n // 10`` are among the other's first
 ones too (for the set whose part ends earlier).  A set that shares fewer with
 any others has no link.  The matrix then holds all shingles of the sets that
 are left.  There, ``spare + 1`` shingles of a set, such as its rarest, lead to
-every partner, and a group qualifies if its union holds all but ``spare``.
+every partner, and a partner's group holds all but ``spare``.
+
+Groups are made so that few of them share a shingle, whether it comes from a
+document with thousands of near copies or from a passage that thousands of
+otherwise different documents quote: a set belongs to the group of its most
+frequent shingle, which nearly all of them have in common.  Large clusters
+whose links are known already form groups of their own, which their members
+needn't search.
 """
 
 from __future__ import annotations
@@ -33,7 +38,8 @@ SHINGLE = 5
 PERCENT = 80
 ORDERS = 4                  # sorts in which close sets are compared
 NEAREST = 5                 # sets before it that each is compared with
-BLOCK_SETS = 64
+CLUSTER = 1000              # linked sets that make up a group of their own
+BLOCK_SHINGLES = 500_000    # of a group's members that one task holds at a time
 HELD_SHINGLES = 1_000_000
 SHINGLES_A_SHARD = 1_000_000
 
@@ -126,24 +132,56 @@ def _possible(matrix: DataFrame, sets: DataFrame, least: str) -> DataFrame:
     counts = matrix.groupBy("set_id").agg(F.count("*").alias("shared"))
     live = counts.join(sets.select("set_id", "n"), "set_id").where(f"shared >= {least}").select("set_id", "n")
     kept = matrix.join(live, "set_id")
-    return kept.join(kept.groupBy("token").agg(F.count("*").alias("df")).where("df > 1").select("token"), "token")
+    return kept.join(kept.groupBy("token").agg(F.count("*").alias("df")).where("df > 1"), "token")
+
+
+def group_members(matrix: DataFrame, clusters: DataFrame) -> DataFrame:
+    """(set_id, n, group_id, blocks, searched) for the sets of the matrix.
+
+    ``clusters`` (set_id, cluster) has the links known so far.  ``blocks`` is
+    the number of parts that the group is opened in, and ``searched`` whether
+    its members have partners to look for within it."""
+    hubs = matrix.groupBy("set_id").agg(F.max(F.struct("df", "token"))["token"].alias("hub"), F.first("n").alias("n"))
+    known = hubs.join(clusters, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
+    known = known.join(known.groupBy("cluster").agg(F.count("*").alias("linked")), "cluster")
+    placed = known.withColumn("group_id", F.when(F.col("linked") >= CLUSTER, F.col("cluster")).otherwise(F.col("hub")))
+    groups = placed.groupBy("group_id").agg(
+        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"), (F.min("cluster") < F.max("cluster")).alias("searched"))
+    return placed.join(groups, "group_id").select("set_id", "n", "group_id", "blocks", "searched")
+
+
+def groups_to_open(matrix: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """(set_id, group_id) for every group that may hold partners of a set: its
+    own and those that share one of its rarest shingles.  Of two groups, the
+    sets of the one with the smaller id ask for the other."""
+    grouped_matrix = matrix.select("token", "set_id", "n").join(members.select("set_id", "group_id"), "set_id")
+    union = grouped_matrix.select("token", F.col("group_id").alias("other")).distinct()
+    width = union.groupBy("token").agg(F.count("*").alias("width"))
+    own = Window.partitionBy("set_id")
+    # the shingles that no other set has are the rarest, and lead nowhere
+    place = F.row_number().over(own.orderBy("width", "token")) + F.col("n") - F.count("*").over(own)
+    spare = F.col("n") - F.expr(f"floor(({percent} * n + 99) / 100)")
+    rare = grouped_matrix.join(width, "token").withColumn("place", place).where((F.col("place") <= spare + 1) & (F.col("width") > 1))
+    others = rare.join(union, "token").where("group_id < other").select("set_id", F.col("other").alias("group_id")).distinct()
+    return others.union(members.where("searched").select("set_id", "group_id"))
 
 
 def open_groups(asked: DataFrame, members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Similar pairs (a, b) of a set a and a member b of a group it asks for.
-
-    ``asked`` has (set_id, group_id), ``members`` (group_id, set_id, members).
-    Groups are opened in blocks of about BLOCK_SETS members, each by one task,
-    which first checks the query against the union of the block."""
-    blocks = F.floor(F.col("members") / BLOCK_SETS).cast("int")
-    inside = members.select(F.xxhash64("group_id", F.pmod(F.xxhash64("set_id"), blocks + 1).cast("int")).alias("block"), F.lit(0).alias("role"), "set_id")
-    sizes = members.select("group_id", F.explode(F.sequence(F.lit(0), blocks)).alias("part"), "members").distinct()
-    queries = asked.join(sizes, "group_id").select(F.xxhash64("group_id", "part").alias("block"), F.lit(1).alias("role"), "set_id")
-    wanted = queries.select("block").distinct()
-    rows = inside.join(wanted, "block").select("block", "role", "set_id").union(queries).join(texts, "set_id")
+    """Pairs (a, b) that tie every set to its partners in the groups that it
+    asks for.
+
+    A group is opened in blocks, each by one task, which first checks how much
+    of the query the union of the block holds.  Partners that a task has tied
+    together before are named by one of them, so there are no more pairs than
+    queries and members."""
+    block = F.xxhash64("group_id", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    inside = members.select(block.alias("block"), F.lit(0).alias("role"), "set_id")
+    parts = members.select("group_id", "blocks").distinct().select("group_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"))
+    queries = asked.join(parts, "group_id").select(F.xxhash64("group_id", "part").alias("block"), F.lit(1).alias("role"), "set_id")
+    rows = inside.join(queries.select("block").distinct(), "block").union(queries).join(texts, "set_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, own_ids, own_sets, tokens, owner = None, [], [], None, None
+        block, own_ids, own_sets, tokens, owner, tied = None, [], [], None, None, None
         for batch in batches:
             blocks, roles, ids = (batch.column(k).to_pylist() for k in range(3))
             pairs = []
@@ -155,9 +193,11 @@ def open_groups(asked: DataFrame, members: DataFrame, texts: DataFrame, size: in
                         own_ids.append(ids[i])
                         own_sets.append(query)
                         continue
+                    if not own_sets:  # a block that no member fell into
+                        continue
                     if tokens is None:
                         sizes = np.array([len(x) for x in own_sets])
-                        tokens, owner = np.concatenate(own_sets), np.repeat(np.arange(len(own_sets)), sizes)
+                        tokens, owner, tied = np.concatenate(own_sets), np.repeat(np.arange(len(own_sets)), sizes), np.arange(len(own_sets))
                         order = np.argsort(tokens, kind="stable")
                         tokens, owner = tokens[order], owner[order]
                     low, high = np.searchsorted(tokens, query), np.searchsorted(tokens, query, "right")
@@ -166,7 +206,10 @@ def open_groups(asked: DataFrame, members: DataFrame, texts: DataFrame, size: in
                     counts = high - low
                     at = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
                     both = np.bincount(owner[at], minlength=len(own_sets))
-                    pairs += [(ids[i], own_ids[k]) for k in np.flatnonzero(100 * both >= percent * (len(query) + sizes - both)).tolist()]
+                    partners = np.unique(tied[100 * both >= percent * (len(query) + sizes - both)])
+                    pairs += [(ids[i], own_ids[k]) for k in partners.tolist() if own_ids[k] != ids[i]]
+                    if len(partners) > 1:
+                        tied[np.isin(tied, partners)] = partners[0]
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     return rows.repartition("block").sortWithinPartitions("block", "role").select("block", "role", "set_id", "text").mapInArrow(compare, "a long, b long")
@@ -201,11 +244,9 @@ def link_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = texts.join(matrix.select("set_id").distinct(), "set_id")
 
     links = persist(neighbours(texts, size, percent), "links")
-    groups = components(links).select(F.col("node").alias("set_id"), F.col("component").alias("group_id"))
-    sets_left = matrix.select("set_id").distinct().join(groups, "set_id", "left").withColumn("group_id", F.coalesce("group_id", "set_id"))
-    members = persist(sets_left.join(sets_left.groupBy("group_id").agg(F.count("*").alias("members")), "group_id"), "members")
-    asked = persist(_qualifying(matrix.join(members, "set_id"), percent), "asked")
-    more = persist(open_groups(asked, members, texts, size, percent), "more-links")
+    clusters = components(links).select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
+    members = persist(group_members(matrix, clusters), "members")
+    more = persist(open_groups(groups_to_open(matrix, members, percent), members, texts, size, percent), "more-links")
     found = components(links.union(more)).select(F.col("node").alias("set_id"), F.col("component").alias("part"))
 
     parts = persist(sets.join(found, "set_id", "left").withColumn("part", F.coalesce("part", "set_id")), "parts")
@@ -246,7 +287,7 @@ def neighbours(texts: DataFrame, size: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     keyed = texts.select("set_id", "text").mapInArrow(sort_keys, "sort_key binary, set_id long, text string")
-    return keyed.repartitionByRange("sort_key").sortWithinPartitions("sort_key").select("set_id", "text").mapInArrow(compare, "a long, b long")
+    return keyed.repartitionByRange("sort_key", "set_id").sortWithinPartitions("sort_key", "set_id").select("set_id", "text").mapInArrow(compare, "a long, b long")
 
 
 def _reaches(own: np.ndarray, other: np.ndarray, percent: int) -> bool:
@@ -254,19 +295,3 @@ def _reaches(own: np.ndarray, other: np.ndarray, percent: int) -> bool:
         return False
     both = int((other[np.minimum(np.searchsorted(other, own), len(other) - 1)] == own).sum())
     return 100 * both >= percent * (len(own) + len(other) - both)
-
-
-def _qualifying(matrix: DataFrame, percent: int) -> DataFrame:
-    """(set_id, group_id) for groups whose union holds enough of the set's
-    shingles.  Of two groups the smaller one's sets ask for the larger."""
-    needed = F.expr(f"floor(({percent} * n + 99) / 100)")
-    union = matrix.select("token", F.col("group_id").alias("other"), F.col("members").alias("other_members")).distinct()
-    width = union.groupBy("token").agg(F.count("*").alias("width"))
-    shared = Window.partitionBy("set_id")
-    # the shingles that no other set has are the rarest, and lead nowhere
-    place = F.row_number().over(shared.orderBy("width", "token")) + F.col("n") - F.count("*").over(shared)
-    rare = matrix.join(width, "token").withColumn("place", place).where(F.col("place") <= F.col("n") - needed + 1)
-    larger = F.struct("members", "group_id") < F.struct("other_members", "other")
-    met = rare.where("width > 1").join(union, "token").where(larger).select("set_id", "n", "other").distinct()
-    hits = met.join(matrix.select("set_id", "token"), "set_id").join(union, ["token", "other"]).groupBy("set_id", "other", "n").agg(F.count("*").alias("hits"))
-    return hits.where(F.col("hits") >= needed).select("set_id", F.col("other").alias("group_id"))
