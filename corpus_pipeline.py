@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, folder of the tables) and returns a DataFrame
 that is stored and read again as the next one's ``docs``.  All but the last
 return the columns of ``documents``.
+
+Decisions are applied by row, not by ``doc_id``: ids may be missing or occur
+twice.  A row's key is its place in the stored table, so ``docs`` must be read
+from files.  Of rows that copy each other, or a passage, the first one stays.
 """
 
 from __future__ import annotations
@@ -19,32 +23,51 @@ from strata.llm.toxicity import learn, score_toxicity
 from strata.sources.tables import read_table
 
 
+ROW = "_row"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def texts(rows: DataFrame) -> DataFrame:
+    """What the operators see of keyed rows."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Keyed rows whose key isn't among the ``doc_id`` of ``found``."""
+    return rows.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").drop(ROW)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that the toxicity model doesn't reject."""
-    field = learn(docs, read_table(spark, base, "labels"), "doc_id", "text", "toxic")
-    rejected = score_toxicity(docs, field).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents that the toxicity model doesn't reject.  Labels without a
+    document, or with an id that several have, teach as much as they can."""
+    field, rows = learn(docs, read_table(spark, base, "labels"), "doc_id", "text", "toxic"), keyed(docs)
+    return without(rows, score_toxicity(texts(rows), field).where("predicted = 1"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    copies = link_near_copies(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, and all without words."""
+    rows = keyed(docs)
+    return without(rows, link_near_copies(texts(rows)).where("doc_id <> component_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without the passages that an earlier one has.  Texts without
     repeats stay as they are; documents of which nothing is left go."""
-    cut = remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept_text").dropDuplicates(["doc_id"])
-    text = F.when(F.col("kept_text").isNull(), F.col("text")).otherwise(F.col("kept_text"))
-    kept = docs.join(cut, "doc_id", "left").where("kept_text is null or kept_text <> ''")
-    return kept.withColumn("n_chars", F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.char_length("kept_text"))).withColumn("text", text).select(docs.columns)
+    rows = keyed(docs)
+    cut = remove_repeats(texts(rows)).where("n_removed > 0").select(F.col("doc_id").alias(ROW), "kept_text")
+    kept = rows.join(cut, ROW, "left").where("kept_text is null or kept_text <> ''")
+    whole = F.col("kept_text").isNull()
+    new = {"text": F.when(whole, F.col("text")).otherwise(F.col("kept_text")), "n_chars": F.when(whole, F.col("n_chars")).otherwise(F.char_length("kept_text"))}
+    return kept.withColumns(new).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without benchmark items."""
-    leaks = find_leaks(docs, read_table(spark, base, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    return without(rows, find_leaks(texts(rows), read_table(spark, base, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
