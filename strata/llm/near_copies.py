@@ -128,21 +128,22 @@ def shared_shingles(docs: DataFrame, size: int, percent: int, shards: int, whole
 
 
 def _possible(matrix: DataFrame, sets: DataFrame, least: str) -> DataFrame:
-    """Matrix rows, with n, of the sets that have ``least`` shared shingles."""
+    """Matrix rows, with the number of sets that share the shingle, of the sets
+    that have ``least`` shared shingles."""
     counts = matrix.groupBy("set_id").agg(F.count("*").alias("shared"))
-    live = counts.join(sets.select("set_id", "n"), "set_id").where(f"shared >= {least}").select("set_id", "n")
+    live = counts.join(sets.select("set_id", "n"), "set_id").where(f"shared >= {least}").select("set_id")
     kept = matrix.join(live, "set_id")
     return kept.join(kept.groupBy("token").agg(F.count("*").alias("df")).where("df > 1"), "token")
 
 
-def group_members(matrix: DataFrame, clusters: DataFrame) -> DataFrame:
+def group_members(matrix: DataFrame, sets: DataFrame, clusters: DataFrame) -> DataFrame:
     """(set_id, n, group_id, blocks, searched) for the sets of the matrix.
 
     ``clusters`` (set_id, cluster) has the links known so far.  ``blocks`` is
     the number of parts that the group is opened in, and ``searched`` whether
     its members have partners to look for within it."""
-    hubs = matrix.groupBy("set_id").agg(F.max(F.struct("df", "token"))["token"].alias("hub"), F.first("n").alias("n"))
-    known = hubs.join(clusters, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
+    hubs = matrix.groupBy("set_id").agg(F.max(F.struct("df", "token"))["token"].alias("hub"))
+    known = hubs.join(sets.select("set_id", "n"), "set_id").join(clusters, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
     known = known.join(known.groupBy("cluster").agg(F.count("*").alias("linked")), "cluster")
     placed = known.withColumn("group_id", F.when(F.col("linked") >= CLUSTER, F.col("cluster")).otherwise(F.col("hub")))
     groups = placed.groupBy("group_id").agg(
@@ -154,14 +155,14 @@ def groups_to_open(matrix: DataFrame, members: DataFrame, percent: int) -> DataF
     """(set_id, group_id) for every group that may hold partners of a set: its
     own and those that share one of its rarest shingles.  Of two groups, the
     sets of the one with the smaller id ask for the other."""
-    grouped_matrix = matrix.select("token", "set_id", "n").join(members.select("set_id", "group_id"), "set_id")
-    union = grouped_matrix.select("token", F.col("group_id").alias("other")).distinct()
-    width = union.groupBy("token").agg(F.count("*").alias("width"))
+    placed = matrix.select("token", "set_id").join(members.select("set_id", "group_id"), "set_id")
+    union = placed.select("token", F.col("group_id").alias("other")).distinct()
+    wide = union.groupBy("token").agg(F.count("*").alias("width")).where("width > 1")
+    shared = placed.join(wide, "token").join(members.select("set_id", "n"), "set_id")
     own = Window.partitionBy("set_id")
-    # the shingles that no other set has are the rarest, and lead nowhere
+    # the shingles that no other group has are the rarest, and lead nowhere
     place = F.row_number().over(own.orderBy("width", "token")) + F.col("n") - F.count("*").over(own)
-    spare = F.col("n") - F.expr(f"floor(({percent} * n + 99) / 100)")
-    rare = grouped_matrix.join(width, "token").withColumn("place", place).where((F.col("place") <= spare + 1) & (F.col("width") > 1))
+    rare = shared.withColumn("place", place).where(f"place <= n - floor(({percent} * n + 99) / 100) + 1")
     others = rare.join(union, "token").where("group_id < other").select("set_id", F.col("other").alias("group_id")).distinct()
     return others.union(members.where("searched").select("set_id", "group_id"))
 
@@ -170,14 +171,16 @@ def open_groups(asked: DataFrame, members: DataFrame, texts: DataFrame, size: in
     """Pairs (a, b) that tie every set to its partners in the groups that it
     asks for.
 
-    A group is opened in blocks, each by one task, which first checks how much
-    of the query the union of the block holds.  Partners that a task has tied
+    A group is opened in blocks, and its queries are dealt into as many parts.
+    Each block meets each part in one task, which first checks how much of the
+    query the union of the block holds.  Partners that a task has tied
     together before are named by one of them, so there are no more pairs than
     queries and members."""
-    block = F.xxhash64("group_id", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-    inside = members.select(block.alias("block"), F.lit(0).alias("role"), "set_id")
-    parts = members.select("group_id", "blocks").distinct().select("group_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"))
-    queries = asked.join(parts, "group_id").select(F.xxhash64("group_id", "part").alias("block"), F.lit(1).alias("role"), "set_id")
+    part, every = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    block = F.xxhash64("group_id", "part", "deal")
+    inside = members.select("group_id", "set_id", part.alias("part"), every.alias("deal")).select(block.alias("block"), F.lit(0).alias("role"), "set_id")
+    groups = members.select("group_id", "blocks").distinct()
+    queries = asked.join(groups, "group_id").select("group_id", "set_id", part.alias("deal"), every.alias("part")).select(block.alias("block"), F.lit(1).alias("role"), "set_id")
     rows = inside.join(queries.select("block").distinct(), "block").union(queries).join(texts, "set_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,7 +248,7 @@ def link_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     links = persist(neighbours(texts, size, percent), "links")
     clusters = components(links).select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
-    members = persist(group_members(matrix, clusters), "members")
+    members = persist(group_members(matrix, sets, clusters), "members")
     more = persist(open_groups(groups_to_open(matrix, members, percent), members, texts, size, percent), "more-links")
     found = components(links.union(more)).select(F.col("node").alias("set_id"), F.col("component").alias("part"))
 
