@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from strata.llm.storage import persist, shared_folder
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
+PACKAGES_A_TASK = 4
 PACKAGE_BYTES = 32 << 20   # payload after which a task starts its next package
 LEAST_REVISIT = 100        # bytes from which an equal payload is stored once
 
@@ -138,7 +139,9 @@ def read_archives(packages: DataFrame) -> DataFrame:
                         yield pa.RecordBatch.from_pylist(out, schema=schema)
 
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
-    spread = packages.select("path").repartition(F.col("path"))
+    # a count of its own, as the few paths would otherwise be merged into one task
+    tasks = max(packages.sparkSession.sparkContext.defaultParallelism, packages.count() // PACKAGES_A_TASK)
+    spread = packages.select("path").repartition(tasks, "path")
     return spread.mapInArrow(read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

@@ -23,7 +23,7 @@ from strata.llm.storage import persist
 
 WINDOW = 8
 PIECE = 5                        # words looked up at first, at so many places that every run holds a whole piece
-FIXED = 3                        # words besides placeholders by which a short item is known with other values
+FIXED = 3                        # words besides placeholders by which a run is known with other values
 SHARE = 0.3                      # of an item's runs that a document must hold
 BROADCAST_WINDOWS = 1_000_000    # benchmark runs up to which they are sent to every executor
 # Two to four name words in a row.  Longer rows are titles or headings, which keep their words apart.
@@ -104,9 +104,10 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text
 
     ``runs`` counts the item's different runs found in one passage of the
     document, ``share`` is their part of all its runs.  Rows without an id or text, on either side,
-    take no part; neither do items without a letter or digit.  An item shorter
-    than ``window`` must be held whole, and with its own values if it has fewer
-    than FIXED other words.  Repeated rows count once.  Clean documents have no row.  Other columns aren't returned.
+    take no part; neither do items without a letter or digit.  A run with
+    fewer than FIXED words besides placeholders, as in rows of numbers, counts
+    only with the item's own values.  An item shorter than ``window`` must be
+    held whole.  Repeated rows count once.  Clean documents have no row.  Other columns aren't returned.
     """
     docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("item is not null and text is not null")
@@ -127,7 +128,7 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text
     suspects = persist(found.join(held(known_pieces), "piece", "left_semi").select("id").distinct(), "suspects")
 
     met = _runs(docs.join(suspects, "id"), lambda words: lengths, "id").drop("length").join(held(known.select("item", "run", "length", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))), "run")
-    met = met.where((F.col("length") == window) | (F.col("length") - F.size("slots") >= FIXED) | (F.col("slots") == F.col("item_slots")))
+    met = met.where((F.col("length") - F.size("slots") >= FIXED) | (F.col("slots") == F.col("item_slots")))
     totals = known.groupBy("item").agg(F.max("at").alias("total"))
     stretches = met.groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("places"),

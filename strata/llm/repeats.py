@@ -99,21 +99,20 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
             doc, key, start, block, content = (np.concatenate(x) for x in zip(*held))
             held.clear()
             later = _later(content, doc)
-            yield from packed(-1, doc[later], key[later], start[later], None)
-            keep = ~later
-            doc, key, start, block, content = doc[keep], key[keep], start[keep], block[keep], content[keep]
-            shard = (mix(block) % np.uint64(shards)).astype(np.int64)
+            # repeats that are known are dealt by document, the rest by block
+            yield from dealt(mix(doc[later].view(np.uint64)), doc[later], key[later], start[later], None)
+            yield from dealt(mix(block[~later]), doc[~later], key[~later], start[~later], content[~later])
+
+        def dealt(by, doc, key, start, content):
+            shard = (by % np.uint64(shards)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
             for at in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
                 if len(at):
-                    yield from packed(int(shard[at[0]]), doc[at], key[at], start[at], content[at])
-
-        def packed(shard, doc, key, start, content):
-            if len(doc):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard if shard >= 0 else int(doc[0]) % shards]), *(pa.array([x.tobytes() if x is not None else None], pa.binary()) for x in (doc, key, start.astype(np.int32), content))],
-                    names=["shard", "doc", "key", "start", "content"],
-                )
+                    columns = doc[at], key[at], start[at].astype(np.int32), None if content is None else content[at]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([int(shard[at[0]])]), *(pa.array([x if x is None else x.tobytes()], pa.binary()) for x in columns)],
+                        names=["shard", "doc", "key", "start", "content"],
+                    )
 
         for batch in batches:
             ids, keys = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
