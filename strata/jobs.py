@@ -24,7 +24,7 @@ from strata.plans import analytics as A
 from strata.plans import behaviour as B
 from strata.plans import enrich as E
 from strata.plans import gold as G
-from strata.plans import churn, layers, masking, profiling as P, quality as Q, reports as R, stored
+from strata.plans import churn, layers, masking, profiling as P, quality as Q, reports as R, revenue, stored
 from strata.plans import silver as S
 from strata.plans.current import current_customers, current_lines, current_orders
 from strata.plans.cycle import refresh_cycle
@@ -543,6 +543,15 @@ def order_total_reconciliation(spark, base):
     return B.order_total_reconciliation(raw.order_header, raw.order_line)
 
 
+def revenue_restatements(spark, base):
+    return revenue.revenue_restatements(_raw(spark, base).order_header)
+
+
+def gross_margin_report(spark, base):
+    raw = _raw(spark, base)
+    return revenue.gross_margin(raw.order_line, raw.order_header, raw.cust_accounts, raw.geo_nation, raw.geo_region, raw.part_supply)
+
+
 def order_change_capture(spark, base, t1=CHANGES_FROM, t2=CHANGES_TO):
     return table_changes(_raw(spark, base).order_header, schemas.ORDER_KEY, schemas.ORDER_NAMES, t1, t2)
 
@@ -645,9 +654,10 @@ def quarantine_history(spark, base, until=None, log_root=None):
 
 
 def hourly_refresh_cycle(spark, base, since=CHANGES_TO, until=LATER_TS, as_of=AS_OF, warehouse_root=None):
-    """One scheduled cycle: load the files landed in (``since``, ``until``]
-    into bronze beside the raw exports, count pending changes per table,
-    refresh each silver table that has any, then both gold tables.
+    """One scheduled cycle up to ``until``: apply the export rows and files
+    that landed since the last cycle to each silver table that has any, then
+    refresh what they touch in both gold tables.  ``since`` is where a
+    warehouse without marks of an earlier cycle starts.
 
     Returns one row per table: ``table_name``, ``refreshed`` and the
     ``row_count`` it holds after the cycle."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import expressions as X
+from strata.operators.hot_keys import spread_left_join
 from strata.plans.current import (
     CURRENT_CUSTOMERS_SQL, CURRENT_LINES_SQL, CURRENT_ORDERS_SQL,
     current_customers, current_orders, distinct_suppliers, nations,
@@ -62,7 +63,8 @@ def shipment_distances(lines: DataFrame, supplier_accounts: DataFrame, order_hea
 
     Each line needs its order's customer's nation.  Instead of carrying
     customer rows to the lines, orders are first reduced to (order key,
-    customer nation key) by joining current orders with current customers;
+    customer nation key) by joining current orders with current customers,
+    where the orders of a large customer are spread over tasks;
     that narrow table then meets the lines on the order key.  Nation points
     come from the 25-row nation table, broadcast.
     """
@@ -70,7 +72,7 @@ def shipment_distances(lines: DataFrame, supplier_accounts: DataFrame, order_hea
     sups = distinct_suppliers(supplier_accounts, ["s_nationkey"])
     orders = current_orders(order_header, ["o_orderkey", "o_custkey"])
     cust = current_customers(cust_accounts, ["c_custkey", "c_nationkey"])
-    order_nation = orders.join(cust, orders["o_custkey"] == cust["c_custkey"], "left").select(
+    order_nation = spread_left_join(orders, cust, "o_custkey", "c_custkey", "o_orderkey").select(
         "o_orderkey", F.col("c_nationkey").alias("_cust_nation"))
     sn = nat.select(F.col("n_nationkey").alias("_sk"), F.col("n_name").alias("supplier_nation"),
                     F.col("n_lat").alias("_slat"), F.col("n_lon").alias("_slon"))
