@@ -24,7 +24,7 @@ from strata.plans import analytics as A
 from strata.plans import behaviour as B
 from strata.plans import enrich as E
 from strata.plans import gold as G
-from strata.plans import churn, layers, masking, profiling as P, quality as Q, reports as R, revenue, stored
+from strata.plans import churn, gate, layers, masking, profiling as P, quality as Q, reports as R, revenue, stored
 from strata.plans import silver as S
 from strata.plans.current import current_customers, current_lines, current_orders
 from strata.plans.cycle import refresh_cycle
@@ -543,6 +543,12 @@ def order_total_reconciliation(spark, base):
     return B.order_total_reconciliation(raw.order_header, raw.order_line)
 
 
+def silver_quality_gate(spark, base, run_ts=RUN_TS, warehouse_root=None):
+    """Let clean customers, orders and lines into silver, put the others into
+    quarantine, and return what is there with its reasons."""
+    return gate.pass_gate(_raw(spark, base), Warehouse(spark, warehouse_root or work_dir(spark, "warehouse")), run_ts)
+
+
 def revenue_restatements(spark, base):
     return revenue.revenue_restatements(_raw(spark, base).order_header)
 

@@ -8,7 +8,7 @@ tables and compares the rows.
 """
 
 from strata.operators import changes
-from strata.plans import analytics, behaviour, enrich, gold, layers, masking, profiling, quality, reports, revenue, silver
+from strata.plans import analytics, behaviour, enrich, gate, gold, layers, masking, profiling, quality, reports, revenue, silver
 
 ORACLES: dict[str, str] = {
     "latest_order_versions": silver.LATEST_ORDER_VERSIONS_SQL,
@@ -69,6 +69,7 @@ ORACLES: dict[str, str] = {
     "customer_history": behaviour.CUSTOMER_HISTORY_SQL,
     "products_bought_together": behaviour.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "order_total_reconciliation": behaviour.ORDER_TOTAL_RECONCILIATION_SQL,
+    "silver_quality_gate": gate.QUARANTINED_ROWS_SQL,
     "revenue_restatements": revenue.REVENUE_RESTATEMENTS_SQL,
     "gross_margin_report": revenue.GROSS_MARGIN_SQL,
     "order_change_capture": changes.ORDER_CHANGE_CAPTURE_SQL,
