@@ -4,6 +4,7 @@ import datetime as dt
 
 AS_OF = dt.date(2025, 1, 1)
 CHURN_DATE = dt.date(2024, 10, 1)
+PLAN_DATE = dt.date(2025, 1, 1)  # the purchase plan covers the year from here on
 RUN_TS = dt.datetime(2025, 1, 2, 0, 0, 0)
 LATER_TS = dt.datetime(2025, 4, 3, 0, 0, 0)
 MASTER_TS = dt.datetime(2025, 5, 10, 0, 0, 0)

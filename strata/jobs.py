@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.defaults import AS_OF, CHANGES_FROM, CHANGES_TO, CHURN_DATE, LATER_TS, MASTER_TS, RUN_TS
+from strata.defaults import AS_OF, CHANGES_FROM, CHANGES_TO, CHURN_DATE, LATER_TS, MASTER_TS, PLAN_DATE, RUN_TS
 from strata.operators.changes import pending_changes, table_changes
 from strata.operators.merge import upsert_counts
 from strata.plans import analytics as A
 from strata.plans import behaviour as B
 from strata.plans import enrich as E
 from strata.plans import gold as G
-from strata.plans import churn, gate, layers, masking, profiling as P, quality as Q, reports as R, revenue, stored
+from strata.plans import churn, gate, layers, masking, profiling as P, purchasing, quality as Q, reports as R, revenue, stored
 from strata.plans import silver as S
 from strata.plans.current import current_customers, current_lines, current_orders
 from strata.plans.cycle import refresh_cycle
@@ -517,6 +517,13 @@ def stored_versions(spark, warehouse_root):
     return stored.table_versions(Warehouse(spark, warehouse_root))
 
 
+def purchase_plan(spark, base, as_of=PLAN_DATE, out=None):
+    """Save and return what to buy from whom for another year of the same sales."""
+    raw = _raw(spark, base)
+    plan = purchasing.purchase_plan(raw.order_line, raw.order_header, raw.part_supply, as_of)
+    return save_table(plan, out or work_dir(spark, "purchase_plan"))
+
+
 def customer_churn_risk(spark, base, as_of=CHURN_DATE, out=None):
     """Save and return how likely each ordering customer is to stop."""
     orders = current_orders(_raw(spark, base).order_header, ["o_custkey", "o_orderdate"])

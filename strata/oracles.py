@@ -8,7 +8,7 @@ tables and compares the rows.
 """
 
 from strata.operators import changes
-from strata.plans import analytics, behaviour, enrich, gate, gold, layers, masking, profiling, quality, reports, revenue, silver
+from strata.plans import analytics, behaviour, enrich, gate, gold, layers, masking, profiling, purchasing, quality, reports, revenue, silver
 
 ORACLES: dict[str, str] = {
     "latest_order_versions": silver.LATEST_ORDER_VERSIONS_SQL,
@@ -72,6 +72,7 @@ ORACLES: dict[str, str] = {
     "silver_quality_gate": gate.QUARANTINED_ROWS_SQL,
     "revenue_restatements": revenue.REVENUE_RESTATEMENTS_SQL,
     "gross_margin_report": revenue.GROSS_MARGIN_SQL,
+    "purchase_plan": purchasing.PURCHASE_PLAN_SQL,
     "order_change_capture": changes.ORDER_CHANGE_CAPTURE_SQL,
     "pending_change_counts": changes.PENDING_CHANGE_COUNTS_SQL,
 }
