@@ -4,7 +4,10 @@ adaptive skew splitting replace the broadcast joins."""
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from strata import jobs
+from strata.operators.hot_keys import spread_left_join
 from strata.oracles import ORACLES
 from tests.support import assert_same_rows, data_dir, duck_rows, spark_rows
 
@@ -62,3 +65,18 @@ def test_hot_supplier_partition_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_repeated_lookup_is_not_broadcast(spark):
+    """The lookup is below the broadcast limit, and far above it once repeated."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        lookup = spark.range(3000).groupBy("id").agg(F.count("*").alias("n"))
+        rows = spark.range(20000).selectExpr("id AS row", "id % 4000 AS k")
+        joined = spread_left_join(rows, lookup, "k", "id", "row")
+        found = joined.collect()
+        assert len(found) == 20000 and all((r.id, r.n) == ((r.k, 1) if r.k < 3000 else (None, None)) for r in found)
+        assert "BroadcastExchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
