@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata import jobs
 from strata.plans import stored
 from strata.plans.churn import churn_risk
+from strata.sources.buckets import BucketedTable
 from strata.sources.quarantine import log_rejected_files
 from strata.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, data_dir, spark_rows
@@ -39,6 +40,20 @@ def test_reports_equal_those_over_raw_exports(spark, warehouse, scratch):
         assert all(path.startswith(f"file://{warehouse.root}") for path in report.inputFiles())
 
 
+def test_reports_read_silver_that_streams_keep_in_buckets(spark, warehouse, scratch):
+    streamed = Warehouse(spark, f"{scratch}/streamed")
+    for layer, name in stored.TABLES:
+        table = warehouse.read(layer, name)
+        if layer == "silver":
+            BucketedTable(spark, streamed.table_dir(layer, name), table.columns[:1], buckets=4).create(table)
+        else:
+            streamed.write(table, layer, name)
+    found, expected = (jobs.stored_layer_reports(spark, wh.root, out=f"{scratch}/{i}") for i, wh in enumerate((streamed, warehouse)))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    with pytest.raises(ValueError, match="orders_silver"):
+        jobs.stored_layer_reports(spark, f"{scratch}/nothing")
+
+
 def test_drift_lists_exactly_the_altered_rows(spark, warehouse):
     assert stored.gold_drift(warehouse, jobs.AS_OF).count() == 0
     ltv, daily = warehouse.read("gold", "customer_ltv"), warehouse.read("gold", "daily_sales_summary")
