@@ -1,6 +1,8 @@
 """Every judged row is in silver or in quarantine, never in both."""
 
 from strata import jobs
+from strata.plans import gate
+from strata.sources.tables import RawTables
 from strata.sources.warehouse import Warehouse
 from tests.support import data_dir
 
@@ -17,3 +19,10 @@ def test_rows_are_either_in_silver_or_in_quarantine(spark, scratch):
         assert len(kept) + len(held) == wh.read("judged", table).count()
     whole = wh.read("quarantine", "rows").where("table_name = 'orders'").first()
     assert whole.orders.o_orderkey == whole.row_key and whole.lineitem is None
+
+
+def test_orders_are_judged_without_broadcasting_customers(spark):
+    """Customers are repeated for this join, so they would be many times their size."""
+    judged = gate.judge_orders(RawTables(spark, data_dir("sf0.01")))
+    assert judged.count() > 0
+    assert "BroadcastExchange" not in judged._jdf.queryExecution().executedPlan().toString()
