@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata import jobs
 from strata.operators.hot_keys import spread_left_join
+from strata.session import tune
 from strata.oracles import ORACLES
 from tests.support import assert_same_rows, data_dir, duck_rows, spark_rows
 
@@ -80,3 +81,15 @@ def test_repeated_lookup_is_not_broadcast(spark):
         assert "BroadcastExchange" not in joined._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_partition_size_is_bounded_unless_the_session_sets_it(spark):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    old = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        assert tune(spark).conf.get(key) == "16m"
+        spark.conf.set(key, "128m")
+        assert tune(spark).conf.get(key) == "128m"
+    finally:
+        spark.conf.set(key, old) if old else spark.conf.unset(key)
