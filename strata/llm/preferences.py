@@ -18,12 +18,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.storage import persist
 from strata.llm.words import LOWER_CODES, Texts, span_hashes, text_blocks, word_spans
 
-SAMPLE = 3000     # labelled documents of either label that the weights are learned from
+BLOCK = 4000      # labelled documents that are compared with each other
+LEAST = 50        # of them with either label, by repeating those of a rare one
 PAIRS = 20        # bad documents that each good one is compared with, and the reverse
 PASS = 0.7        # score of a document at the threshold
 STEPS = 25
@@ -44,9 +48,11 @@ class Preference:
     threshold: float        # strength from which a document passes
     scale: float            # how fast the score rises there
 
+    def standard(self, features: np.ndarray) -> np.ndarray:
+        return np.clip(np.divide(features - self.centre, self.width, out=np.zeros_like(features), where=self.width > 0), -8, 8)
+
     def score(self, features: np.ndarray) -> np.ndarray:
-        x = np.clip(np.divide(features - self.centre, self.width, out=np.zeros_like(features), where=self.width > 0), -8, 8)
-        return 1 / (1 + np.exp(-np.clip((x @ self.weights - self.threshold) * self.scale + np.log(PASS / (1 - PASS)), -30, 30)))
+        return 1 / (1 + np.exp(-np.clip((self.standard(features) @ self.weights - self.threshold) * self.scale + np.log(PASS / (1 - PASS)), -30, 30)))
 
 
 def describe(texts: Texts) -> np.ndarray:
@@ -83,23 +89,14 @@ def describe(texts: Texts) -> np.ndarray:
     return out
 
 
-def fit(features: np.ndarray, good: np.ndarray, share: float) -> Preference:
-    """Learn from documents with known labels.  ``share`` of all labelled
-    documents are good; their quantile of strengths becomes the threshold.
-    Without examples of both labels, all texts score alike: ``PASS`` if most
-    labelled documents are good, else 1 - ``PASS``."""
-    flat = np.zeros(N_FEATURES)
-    good = good.astype(bool)
-    if good.all() or not good.any():
-        return Preference(flat, flat, flat, 0.0 if share > 0.5 else 2 * np.log(PASS / (1 - PASS)), 1.0)
-    centre, width = features.mean(0), features.std(0)
-    x = np.clip(np.divide(features - centre, width, out=np.zeros_like(features), where=width > 0), -8, 8)
+def compare(x: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Weights of standardised features that tell good documents from bad ones."""
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
     random = np.random.default_rng(7)
     winner = np.concatenate([np.repeat(better, PAIRS), random.choice(better, PAIRS * len(worse))])
     loser = np.concatenate([random.choice(worse, PAIRS * len(better)), np.repeat(worse, PAIRS)])
     ahead = x[winner] - x[loser]
-    weights, ridge = flat.copy(), 1e-3 * len(ahead) * np.eye(N_FEATURES)
+    weights, ridge = np.zeros(N_FEATURES), 1e-3 * len(ahead) * np.eye(N_FEATURES)
     for _ in range(STEPS):  # Newton steps on the logistic loss
         wins = 1 / (1 + np.exp(-np.clip(ahead @ weights, -30, 30)))
         slope = ahead.T @ (1 - wins) - ridge @ weights
@@ -107,40 +104,64 @@ def fit(features: np.ndarray, good: np.ndarray, share: float) -> Preference:
         weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
-    strength = x @ weights
-    # the sample holds both labels in other shares than all labelled documents do
-    weight = np.where(good, share / good.sum(), (1 - share) / (~good).sum())
-    order = np.argsort(strength)
-    below = np.cumsum(weight[order])
-    at = min(int(np.searchsorted(below, 1 - share + 1e-9)), len(order) - 1)
-    threshold = (strength[order[at]] + strength[order[max(at - 1, 0)]]) / 2
-    return Preference(weights, centre, width, float(threshold), 1.0)
-
-
-def learn_preference(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, sample: int = SAMPLE) -> Preference:
-    """Train on at most ``sample`` documents of either label, 1 the good ones,
-    chosen by a hash of their id.  Only their features reach the driver."""
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good")).where("id is not null and good in (0, 1)")
-    counts = {row["good"]: row["n"] for row in known.groupBy("good").agg(F.count("*").alias("n")).collect()}
-    chosen = None
-    for label in (0, 1):
-        part = known.where(F.col("good") == label).orderBy(F.xxhash64("id"), "id").limit(sample)
-        chosen = part if chosen is None else chosen.union(part)
+    return weights
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, N_FEATURES).astype(float)
+
+
+def learn_preference(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> Preference:
+    """Learn from every document with a label, 1 the good ones.
+
+    Documents are dealt into blocks.  Each block compares its own, and the
+    weights of all blocks are averaged.  Of a rare label, documents take part in
+    several blocks, so that each has some.  Only averages and the threshold
+    reach the driver.  Without examples of both labels, all texts score alike:
+    ``PASS`` if most labelled documents are good, else 1 - ``PASS``."""
+    known = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("good")).where("id is not null and good in (0, 1)")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_blocks(batch.column(1)):
-                rows = pa.FixedSizeListArray.from_arrays(pa.array(describe(texts).ravel()), N_FEATURES).cast(pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), rows], names=["good", "features"])
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "id").select("good", "text").mapInArrow(features, "good int, features array<double>").toArrow()
-    found = rows["features"].combine_chunks()
-    values = found.flatten().to_numpy(zero_copy_only=False).reshape(-1, N_FEATURES)
-    share = counts.get(1, 0) / max(sum(counts.values()), 1)
-    # the order in which rows arrive is left to chance, and the pairs drawn depend on it
-    order = np.lexsort((*values.T, rows["good"].to_numpy()))
-    return fit(values[order], rows["good"].to_numpy()[order], share)
+                rows = pa.FixedSizeListArray.from_arrays(pa.array(describe(texts).ravel().astype(np.float32)), N_FEATURES).cast(pa.list_(pa.float32()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), rows], names=["id", "features"])
+
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    rows = persist(texts.mapInArrow(features, "id long, features array<float>").join(known, "id"), "features")
+    good, n = rows.agg(F.count_if(F.col("good") == 1), F.count("*")).first()
+    if good in (0, n):
+        flat = np.zeros(N_FEATURES)
+        return Preference(flat, flat, flat, 0.0 if good else 2 * np.log(PASS / (1 - PASS)), 1.0)
+    vector = array_to_vector("features")
+    centre, width = (x.toArray() for x in rows.agg(Summarizer.mean(vector), Summarizer.std(vector)).first())
+    width = np.where(width < 1e-6, 0, width * np.sqrt(1 - 1 / n))  # a feature that never varies may show rounding
+    model = Preference(np.zeros(N_FEATURES), centre, width, 0.0, 1.0)
+
+    blocks, rare = n // BLOCK + 1, min(good, n - good)
+    copies = min(blocks, -(-LEAST * blocks // rare))
+    repeats = F.when(F.col("good") == int(good == rare), copies).otherwise(1)
+    dealt = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), repeats))).withColumn("block", F.pmod(F.xxhash64("id") + F.col("copy"), F.lit(blocks)))
+
+    def teach(block: pa.Table) -> pa.Table:
+        x, label = model.standard(_matrix(block["features"].combine_chunks())), block["good"].to_numpy()
+        # the order in which rows arrive is left to chance, and the pairs drawn depend on it
+        order = np.lexsort((*x.T, label))
+        x, label = x[order], label[order] == 1
+        weights = [] if label.all() or not label.any() else [compare(x, label)]
+        return pa.table({"weights": pa.array(weights, pa.list_(pa.float64())), "n": pa.array([float(len(x))] * len(weights))})
+
+    taught = dealt.select("block", "good", "features").groupBy("block").applyInArrow(teach, "weights array<double>, n double")
+    model.weights = taught.agg(Summarizer.mean(array_to_vector("weights"), F.col("n")).alias("weights")).first()["weights"].toArray()
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"strength": model.standard(_matrix(batch.column(0))) @ model.weights})
+
+    # between the strengths that end the bad share and begin the good one
+    ends = [(n - good - 0.5) / n, (n - good + 0.5) / n]
+    model.threshold = float(np.mean(rows.select("features").mapInArrow(strengths, "strength double").agg(F.percentile_approx("strength", ends, 100_000)).first()[0]))
+    return model
 
 
 def score_quality(df: DataFrame, preference: Preference, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

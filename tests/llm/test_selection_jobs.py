@@ -112,6 +112,24 @@ def test_quality_of_held_out_documents(spark):
     assert len(same) == 3 and len(set(same)) == 1
 
 
+def test_quality_threshold_counts_every_labelled_document(spark):
+    """As many labelled documents pass as are good, also when texts hardly tell which."""
+    rng = random.Random(9)
+    words = ["the", "River", "ran", "slowly,", "and", "42", "Mary", "spoke.", "(of)", "it", "no-one", "x"]
+    rows = [(i, sentence(rng, words, rng.randrange(10, 40)), int(rng.random() < 0.4)) for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    found = score_quality(docs, learn_preference(docs, docs, "doc_id", "text", "quality"))
+    assert abs(found.where("predicted = 1").count() - sum(good for *_, good in rows)) <= 2
+
+
+def test_quality_with_few_bad_examples(spark):
+    rng = random.Random(10)
+    rows = [(i, page(rng, i % 1000 > 0), int(i % 1000 > 0)) for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    found = score_quality(docs, learn_preference(docs, docs, "doc_id", "text", "quality")).where("predicted = 0")
+    assert sorted(r.doc_id for r in found.collect()) == list(range(0, 9000, 1000))
+
+
 def test_quality_without_examples_of_both_labels(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     for label, passed in ((1, 1), (0, 0)):
