@@ -26,3 +26,9 @@ def test_orders_are_judged_without_broadcasting_customers(spark):
     judged = gate.judge_orders(RawTables(spark, data_dir("sf0.01")))
     assert judged.count() > 0
     assert "BroadcastExchange" not in judged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_dealt_before_they_are_sorted(spark):
+    """Sorting whole input files for their newest rows would take much memory."""
+    plan = gate.judge_lines(RawTables(spark, data_dir("sf0.01")))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
