@@ -11,8 +11,9 @@ unseen words there are.  Earlier uses in the same text count beside that.
 
 Word frequencies don't fit one machine.  Documents are dealt into buckets;
 each bucket asks for the counts of its own words only, and the counting is
-dealt by word.  The attention model starts from a few texts; then every part of
-the corpus teaches a copy of it, and the copies are averaged.
+dealt by word.  The attention model has its id frequencies from all training
+documents.  A few of them give it weights to start from; then every part of the
+corpus teaches a copy of it, with all its texts, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -31,38 +32,70 @@ from strata.llm.subwords import encoder, tokenizer_path
 from strata.llm.words import Texts, grouped, mix, text_blocks, word_hashes, word_spans
 
 START = 400           # training documents that the attention model starts from
-TAUGHT = 32           # one in so many training documents teaches it afterwards
 WINDOW, NEW = 32, 16  # ids a window holds, and how many of them it scores
-ROWS, SIZE, CLASSES = 4096, 16, 128
+ROWS, SIZE = 4096, 16
+GROUPS, MEMBERS = 16, 16  # groups of ids, and the classes that each has
 STEPS, BATCH = 300, 256
 HEADS = 256           # windows scored at a time, so that their arrays stay in cache
+LEARNED = 128         # the same for windows learned from
 DISCOUNT = 0.75       # taken from the count of every known word, for spelled words
 PRIOR = 5000          # words that the corpus counts for beside the text so far
 BUCKET_DOCS = 4000
 END = np.uint64(0x5BD1E995)  # stands for the end of a text among word hashes
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(-1, keepdims=True))
-    return x / x.sum(-1, keepdims=True)
+def _exp(x: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
+    """Exponentials in place, 0 where ``seen`` is, up to a factor per row that
+    keeps them finite."""
+    if max(x.max(), -x.min()) > 60:
+        if seen is not None:
+            x[:] = np.where(seen, x, -np.inf)
+        x -= x.max(-1, keepdims=True)
+    np.exp(x, out=x)
+    if seen is not None:
+        x *= seen
+    return x
+
+
+def _sums(x: np.ndarray) -> np.ndarray:
+    """Row sums; a product is several times as fast as a sum of short rows."""
+    return x @ np.ones((x.shape[-1], 1), np.float32)
 
 
 class Attention:
-    """One causal self-attention layer.  It predicts an id's class, which for
-    the commonest ids is the id itself; within a class ids have their
-    frequency in ``counts``.  ``begins`` tells which ids can begin a word."""
+    """One causal self-attention layer.  It predicts an id's group, then its
+    class in the group, which for the commonest ids is the id itself; within a
+    class ids have their frequency in ``counts``.  ``begins`` tells which ids
+    can begin a word; a group has only such ids or none."""
 
     def __init__(self, counts: np.ndarray, begins: np.ndarray):
         draw = lambda *shape: rng.normal(0, 0.2, shape).astype(np.float32)
         rng, counts = np.random.default_rng(11), counts + 0.05
-        common = np.argsort(-counts, kind="stable")[:CLASSES - 8]
-        self.classes = np.arange(len(counts)) % 8 + CLASSES - 8
-        self.classes[common] = np.arange(len(common))
-        sizes = np.bincount(self.classes, counts, CLASSES)
-        self.within = np.log(counts / sizes[self.classes]).astype(np.float32)
-        self.totals = np.stack([np.ones(CLASSES), np.bincount(self.classes, counts * begins, CLASSES) / np.maximum(sizes, 1e-9)], 1).astype(np.float32)
-        self.w = {"e": draw(ROWS, SIZE), "p": draw(WINDOW, SIZE), "q": draw(SIZE, SIZE), "k": draw(SIZE, SIZE), "v": draw(SIZE, SIZE), "o": draw(2 * SIZE, CLASSES), "b": np.zeros(CLASSES, np.float32)}
-        self.mask = np.where(np.arange(WINDOW)[None] <= np.arange(WINDOW)[:, None], 0, -1e9).astype(np.float32)
+        beginning = int(np.clip(round(GROUPS * counts[begins].sum() / counts.sum()), 1, GROUPS - 1))
+        self.begins = np.arange(GROUPS) < beginning
+        self.groups, members = np.empty(len(counts), np.int64), np.empty(len(counts), np.int64)
+        for ids, low, n in ((np.flatnonzero(begins), 0, beginning), (np.flatnonzero(~begins), beginning, GROUPS - beginning)):
+            rank = np.arange(len(ids))
+            ids = ids[np.argsort(-counts[ids], kind="stable")]
+            self.groups[ids], members[ids] = low + rank % n, np.minimum(rank // n, MEMBERS - 1)
+        self.members = members
+        classes = self.groups * MEMBERS + members
+        self.within = np.log(counts / np.bincount(classes, counts)[classes]).astype(np.float32)
+        self.w = {"e": draw(ROWS, SIZE), "p": draw(WINDOW, SIZE), "q": draw(SIZE, SIZE), "k": draw(SIZE, SIZE), "v": draw(SIZE, SIZE),
+                  "o": draw(2 * SIZE, GROUPS), "b": np.zeros(GROUPS, np.float32), "m": draw(GROUPS, 2 * SIZE, MEMBERS), "c": np.zeros((GROUPS, MEMBERS), np.float32)}
+        self.steps, self.moments = 0, {n: (np.zeros_like(x), np.zeros_like(x)) for n, x in self.w.items()}
+
+    def _by_group(self, y: np.ndarray, groups: np.ndarray):
+        """Rows in the order of their groups, where each group lies, and the
+        rows' ``y`` with the logits of the classes in their groups."""
+        order = np.argsort(groups.astype(np.uint8), kind="stable")
+        ends = np.cumsum(np.bincount(groups, minlength=GROUPS)).tolist()
+        spans = [(g, slice(a, b)) for g, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
+        y, logits = y.take(order, 0), np.empty((len(y), MEMBERS), np.float32)
+        for g, span in spans:
+            np.matmul(y[span], self.w["m"][g], out=logits[span])
+            logits[span] += self.w["c"][g]
+        return order, spans, y, logits
 
     def weights(self) -> np.ndarray:
         return np.concatenate([x.ravel() for x in self.w.values()])
@@ -71,74 +104,105 @@ class Attention:
         ends = np.cumsum([x.size for x in self.w.values()])[:-1]
         self.w = {n: v.reshape(x.shape).astype(np.float32) for (n, x), v in zip(self.w.items(), np.split(values, ends))}
 
-    def forward(self, rows: np.ndarray):
-        """Class probabilities of what follows every position, for training."""
-        w = self.w
-        x = w["e"][rows] + w["p"]
-        q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
-        a = _softmax(q @ k.transpose(0, 2, 1) / np.float32(SIZE**0.5) + self.mask)
-        y = np.concatenate([a @ v, x], 2)
-        return _softmax(y @ w["o"] + w["b"]), (x, q, k, v, a, y)
-
     def fit(self, ids: np.ndarray, steps: int, rate: float) -> None:
-        """Learn from windows drawn from ``ids``."""
-        if len(ids) < WINDOW + 2:
+        """Learn from windows of ``ids``, in random order and each as often as
+        any other.  A later call goes on where this one ends."""
+        if not len(ids):
             return
-        rng = np.random.default_rng(12)
-        w, rows, classes = self.w, ids % ROWS, self.classes[ids]
-        mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-        for step in range(1, steps + 1):
-            at = rng.integers(0, len(ids) - WINDOW, BATCH)[:, None] + np.arange(WINDOW)
-            own = rows[at]
-            p, (x, q, k, v, a, y) = self.forward(own)
-            np.put_along_axis(p, classes[at + 1][..., None], np.take_along_axis(p, classes[at + 1][..., None], 2) - 1, 2)
-            p /= at.size
-            dy = p @ w["o"].T
-            da, dv = dy[..., :SIZE] @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dy[..., :SIZE]
-            ds = a * (da - (da * a).sum(-1, keepdims=True)) / np.float32(SIZE**0.5)
-            dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-            dx = dy[..., SIZE:] + dq @ w["q"].T + dk @ w["k"].T + dv @ w["v"].T
-            de = np.zeros_like(w["e"])
-            np.add.at(de, own, dx)
-            g = {"e": de, "p": dx.sum(0), "o": np.tensordot(y, p, ([0, 1], [0, 1])), "b": p.sum((0, 1))} | {n: np.tensordot(x, d, ([0, 1], [0, 1])) for n, d in (("q", dq), ("k", dk), ("v", dv))}
+        ids = np.resize(ids, max(len(ids), WINDOW + 1))  # too few for a window are repeated
+        w, rng, windows = self.w, np.random.default_rng(12), np.empty(0, np.int64)
+        rows, groups, members, scale = ids % ROWS, self.groups[ids], self.members[ids], np.float32(SIZE**-0.5)
+        cells, before = np.arange(SIZE), np.tri(WINDOW, dtype=np.float32)
+        for _ in range(steps):
+            while len(windows) < BATCH:
+                begins = np.arange(-rng.integers(WINDOW), len(ids) - 1, WINDOW)
+                windows = np.append(windows, rng.permutation(np.clip(begins, 0, len(ids) - WINDOW - 1)))
+            g = {n: np.zeros_like(v) for n, v in w.items()}
+            qkv, flat = np.concatenate([w["q"], w["k"], w["v"]], 1), g["e"].reshape(-1)
+            for part in np.split(windows[:BATCH], BATCH // LEARNED):  # so that their arrays stay in cache
+                at = part[:, None] + np.arange(WINDOW)
+                own, group, member = rows[at], groups[at + 1].ravel(), members[at + 1].ravel()
+                x = w["e"].take(own, 0) + w["p"]
+                q, k, v = np.split((x.reshape(-1, SIZE) @ qkv).reshape(*own.shape, -1), 3, 2)
+                a = q @ k.transpose(0, 2, 1)
+                a *= scale
+                a = _exp(a, before)
+                a /= _sums(a)
+                y = np.concatenate([a @ v, x], 2).reshape(-1, 2 * SIZE)
+                every, share = np.arange(len(y)), np.float32(1 / (BATCH * WINDOW))
+                p = _exp(y @ w["o"] + w["b"])
+                p *= share / _sums(p)
+                p[every, group] -= share
+                g["o"] += y.T @ p
+                g["b"] += _sums(p.T)[:, 0]
+                dy = p @ w["o"].T
+                order, spans, y, p = self._by_group(y, group)
+                p = _exp(p)
+                p *= share / _sums(p)
+                p[every, member[order]] -= share
+                for n, span in spans:
+                    g["m"][n] += y[span].T @ p[span]
+                    g["c"][n] += _sums(p[span].T)[:, 0]
+                    np.matmul(p[span], w["m"][n].T, out=y[span])
+                dy[order] += y
+                dy = dy.reshape(*own.shape, -1)
+                ds = dy[..., :SIZE] @ v.transpose(0, 2, 1)
+                ds -= np.einsum("bij,bij->bi", ds, a)[..., None]
+                ds *= a
+                ds *= scale
+                d = np.concatenate([ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dy[..., :SIZE]], 2).reshape(-1, 3 * SIZE)
+                for n, change in zip("qkv", np.split(x.reshape(-1, SIZE).T @ d, 3, 1)):
+                    g[n] += change
+                dx = (d @ qkv.T).reshape(x.shape) + dy[..., SIZE:]
+                g["p"] += dx.sum(0)
+                np.add.at(flat, (own[..., None] * SIZE + cells).ravel(), dx.ravel())
+            windows = windows[BATCH:]
+            self.steps += 1
             for n in w:
-                mean[n] = 0.9 * mean[n] + 0.1 * g[n]
-                square[n] = 0.99 * square[n] + 0.01 * g[n] ** 2
-                w[n] -= (rate * (mean[n] / (1 - 0.9**step)) / (np.sqrt(square[n] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+                mean, square = self.moments[n]
+                mean += np.float32(0.1) * (g[n] - mean)
+                square += np.float32(0.01) * (g[n] ** 2 - square)
+                w[n] = w[n] - np.float32(rate / (1 - 0.9**self.steps)) * mean / (np.sqrt(square / np.float32(1 - 0.99**self.steps)) + np.float32(1e-8))
 
     def score(self, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Natural log-probabilities, given the ids before it in its text, of
         every id, and of finding at its place any id that can begin a word."""
-        rows, classes = ids % ROWS, self.classes[ids]
         text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        out, starts = self.within[ids], np.zeros(len(ids), np.float32)
         place = np.arange(len(ids)) - first[text]
-        out, starts = self.within[ids].copy(), np.zeros(len(ids), np.float32)
         heads = np.flatnonzero(place % NEW == 0)
         w, begin = self.w, WINDOW - NEW
         # projections are linear, so they are made once per id and per place
-        q, k, v = ((w["e"] @ w[n], w["p"] @ w[n]) for n in "qkv")
-        scale, ones = np.float32(SIZE**-0.5), np.ones((HEADS + 1, NEW, 1), np.float32)
-        out_and_bias = np.concatenate([w["o"], w["b"][None]])
+        kv, qx = np.concatenate([w["k"], w["v"]], 1), np.concatenate([w["q"] * np.float32(SIZE**-0.5), np.eye(SIZE, dtype=np.float32)], 1)
+        kv, qx = (w["e"] @ kv, w["p"] @ kv), (w["e"] @ qx, w["p"][begin:] @ qx)
+        before = np.tri(WINDOW, dtype=np.float32)[begin:]
+        # more ids on both sides, so that every window is inside
+        rows = np.concatenate([np.zeros(begin + 1, np.int64), ids % ROWS, np.zeros(NEW, np.int64)])
         for part in np.array_split(heads, len(heads) // HEADS + 1):
             # the window ends with the ids before the NEW ones that it scores
-            at = part[:, None] + np.arange(-begin - 1, NEW - 1)
-            inside = np.where((at >= first[text[part]][:, None]) & (at < len(ids)), rows.take(at, mode="clip"), 0)
+            inside = rows[part[:, None] + np.arange(WINDOW)]
+            early = np.flatnonzero(place[part] <= begin)
+            inside[early] *= np.arange(WINDOW) > begin - place[part[early]][:, None]  # no ids of the text before
             late = inside[:, begin:]
-            keys = np.ascontiguousarray((k[0].take(inside, 0) + k[1]).transpose(0, 2, 1))
-            a = (q[0].take(late, 0) + q[1][begin:]) * scale @ keys + self.mask[begin:]
-            a = np.exp(a - a.max(-1, keepdims=True))
-            seen = a @ (v[0].take(inside, 0) + v[1]) / a.sum(-1, keepdims=True)
-            y = np.concatenate([seen, w["e"].take(late, 0) + w["p"][begin:], ones[:len(part)]], 2)
-            logits = y.reshape(-1, 2 * SIZE + 1) @ out_and_bias
-            if max(logits.max(), -logits.min()) > 80:  # beyond what exp can take
-                logits -= logits.max(-1, keepdims=True)
+            keys = kv[0].take(inside, 0)
+            keys += kv[1]
+            y = qx[0].take(late, 0)
+            y += qx[1]
+            a = _exp(y[..., :SIZE] @ keys[..., :SIZE].transpose(0, 2, 1), before)
+            seen = a @ keys[..., SIZE:]
+            seen /= _sums(a)
+            y[..., :SIZE] = seen
             goal = (part[:, None] + np.arange(NEW)).ravel()
-            chosen = logits[np.arange(len(goal)), classes.take(goal, mode="clip")]
-            np.exp(logits, out=logits)
-            real = goal < np.repeat(first[text[part] + 1], NEW)
-            total = np.log(logits @ self.totals + np.float32(1e-30))[real]
-            out[goal[real]] += chosen[real] - total[:, 0]
-            starts[goal[real]] = total[:, 1] - total[:, 0]
+            real = np.flatnonzero(goal < np.repeat(first[text[part] + 1], NEW))
+            goal, y = goal[real], y.reshape(-1, 2 * SIZE)[real]
+            group, every = self.groups[ids[goal]], np.arange(len(goal))
+            p = _exp(y @ w["o"] + w["b"])
+            total = _sums(p)[:, 0]
+            starts[goal] = np.log(p @ self.begins.astype(np.float32) / total + np.float32(1e-30))
+            out[goal] += np.log(p[every, group] / total + np.float32(1e-30))
+            order, _, _, p = self._by_group(y, group)
+            goal, p = goal[order], _exp(p)
+            out[goal] += np.log(p[every, self.members[ids[goal]]] / _sums(p)[:, 0] + np.float32(1e-30))
         return out, starts
 
 
@@ -187,7 +251,6 @@ def _learn(docs: DataFrame, path: str) -> Attention:
     training = docs.where(~F.col("held_out"))
     speller = Speller(path)
     start = speller.all_ids(training.orderBy(F.xxhash64("id"), "id").limit(START).select("text").toArrow()["text"].combine_chunks())
-    part = training.where(F.pmod(F.xxhash64("text", "id"), F.lit(TAUGHT)) == 0).select("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         speller = Speller(path)
@@ -196,25 +259,27 @@ def _learn(docs: DataFrame, path: str) -> Attention:
             total += np.bincount(speller.all_ids(batch.column(0)), minlength=len(total))
         yield pa.record_batch({"token": np.flatnonzero(total), "n": total[total > 0]})
 
-    counts = np.bincount(start, minlength=speller.end + 1)
-    found = part.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(speller.end + 1, np.int64)
+    found = training.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
     counts[found["token"].to_numpy()] += found["n"].to_numpy()
     model = Attention(counts, speller.begins)
     model.fit(start, STEPS, 0.02)
 
     def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller = Speller(path)
-        ids = np.concatenate([speller.all_ids(b.column(0)) for b in batches] or [np.empty(0, np.int64)])
-        steps = len(ids) // (BATCH * WINDOW)  # as many windows as the ids fill
-        if steps:
-            model.fit(ids, steps, 0.004)
-            yield pa.record_batch({"weights": pa.array([model.weights()], pa.list_(pa.float64())), "n": [float(len(ids))]})
+        speller, n = Speller(path), 0
+        for batch in batches:
+            for texts in text_blocks(batch.column(0)):
+                ids, _ = speller.ids(texts)
+                model.fit(ids, (len(ids) + WINDOW) // (BATCH * WINDOW) + 1, 0.004)  # windows that hold every id
+                n += len(ids)
+        if n:
+            yield pa.record_batch({"weights": pa.array([model.weights()], pa.list_(pa.float64())), "n": [float(n)]})
 
-    taught = part.mapInArrow(teach, "weights array<double>, n double").select(array_to_vector("weights").alias("weights"), "n", (F.spark_partition_id() % 256).alias("part"))
+    taught = training.select("text").mapInArrow(teach, "weights array<double>, n double").select(array_to_vector("weights").alias("weights"), "n", (F.spark_partition_id() % 256).alias("part"))
     # averaged in two steps, so that no task reads the copies of all parts
     mean = lambda rows: rows.agg(Summarizer.mean(F.col("weights"), F.col("n")).alias("weights"), F.sum("n").alias("n"))
     average = mean(mean(taught.groupBy("part")).groupBy(F.lit("all"))).first()
-    if average:  # none if no part has enough text to teach
+    if average:  # none without training documents
         model.take_weights(average["weights"].toArray())
     return model
 

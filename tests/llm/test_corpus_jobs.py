@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from strata.llm import archives
+from strata.llm import archives, likelihood
 from strata.llm.archives import RECORDS, archive_pages, read_directory
 from strata.llm.decontamination import find_leaks
 from strata.llm.likelihood import Attention, Speller, score_texts
@@ -250,6 +250,21 @@ def test_likelihood_base_figures(spark, texts):
     assert all(-1e6 < r.score < 0 for r in found)
 
 
+def test_every_training_document_teaches(spark, monkeypatch):
+    """Ids that only one of many training documents has are counted and learned, held-out ones are not."""
+    monkeypatch.setattr(likelihood, "START", 1)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    speller = Speller(path)
+    vocabulary = sorted(t[1:] for t in speller.coder.tokenizer.get_vocab() if t[0] == "Ġ" and t[1:].isascii() and t[1:].isalpha())
+    texts = [" ".join(vocabulary[i * 20:i * 20 + 20]) for i in range(90)]
+    docs = spark.createDataFrame([(i, t, i >= 80) for i, t in enumerate(texts)], "id long, text string, held_out boolean").repartition(3)
+    model = likelihood._learn(docs, path)
+    ids = speller.all_ids(pa.array(texts[:80]))
+    fresh = Attention(np.bincount(ids, minlength=speller.end + 1), speller.begins)
+    assert np.allclose(model.within, fresh.within)
+    assert (model.w["e"] != fresh.w["e"]).any(1)[ids % likelihood.ROWS].all()
+
+
 def test_word_probabilities_stay_below_one():
     """All different next words after one context together have at most the probability 1."""
     speller = Speller(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
