@@ -132,8 +132,8 @@ def _possible(matrix: DataFrame, sets: DataFrame, least: str) -> DataFrame:
     that have ``least`` shared shingles."""
     counts = matrix.groupBy("set_id").agg(F.count("*").alias("shared"))
     live = counts.join(sets.select("set_id", "n"), "set_id").where(f"shared >= {least}").select("set_id")
-    kept = matrix.join(live, "set_id")
-    return kept.join(kept.groupBy("token").agg(F.count("*").alias("df")).where("df > 1"), "token")
+    # counted in a window, as rows would be shuffled twice to count and join them
+    return matrix.join(live, "set_id").withColumn("df", F.count("*").over(Window.partitionBy("token"))).where("df > 1")
 
 
 def group_members(matrix: DataFrame, sets: DataFrame, clusters: DataFrame) -> DataFrame:

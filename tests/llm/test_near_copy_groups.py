@@ -43,3 +43,13 @@ def test_documents_around_one_passage(spark, monkeypatch, cluster, block):
 
     found = near_copies.link_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(component))
+
+
+def test_shared_shingles_are_shuffled_once_by_token(spark):
+    """Shingles that one set alone has go; the others tell how many sets have them."""
+    matrix = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (2, 11), (3, 11), (3, 12), (2, 12), (4, 12)], "token long, set_id long")
+    sets = spark.createDataFrame([(10, 2), (11, 2), (12, 2)], "set_id long, n long")
+    found = near_copies._possible(matrix, sets, "n")
+    assert sorted((r.token, r.set_id, r.df) for r in found.collect()) == [(1, 10, 2), (1, 11, 2), (2, 10, 3), (2, 11, 3), (2, 12, 3), (3, 11, 2), (3, 12, 2)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" in plan and plan.count("Join") == 2  # none to bring the counts back
