@@ -52,8 +52,9 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 
 def _raw(spark: SparkSession, base: str) -> RawTables:
-    tune(spark)
-    return RawTables(spark, base)
+    raw = RawTables(spark, base)
+    tune(spark, raw.size())
+    return raw
 
 
 # ---------------------------------------------------------------- silver / gold

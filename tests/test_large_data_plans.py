@@ -6,10 +6,11 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from strata import jobs
+from strata import jobs, session
 from strata.operators.hot_keys import spread_left_join
 from strata.session import tune
 from strata.oracles import ORACLES
+from strata.sources.tables import RawTables
 from tests.support import assert_same_rows, data_dir, duck_rows, spark_rows
 
 JOIN_HEAVY = [
@@ -93,3 +94,11 @@ def test_partition_size_is_bounded_unless_the_session_sets_it(spark):
         assert tune(spark).conf.get(key) == "128m"
     finally:
         spark.conf.set(key, old) if old else spark.conf.unset(key)
+
+
+def test_shuffles_of_larger_tables_start_with_more_partitions(spark, monkeypatch):
+    key, base = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", data_dir("sf0.01")
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 10_000)
+    jobs.products_bought_together(spark, base)
+    assert int(spark.conf.get(key)) == RawTables(spark, base).size() // 10_000 > 4
+    assert tune(spark).conf.get(key) == spark.conf.get("spark.sql.shuffle.partitions")
