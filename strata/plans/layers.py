@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.merge import upsert
 from strata.plans import gold, silver
-from strata.plans.current import CURRENT_CUSTOMERS_SQL, CURRENT_LINES_SQL, CURRENT_ORDERS_SQL
+from strata.plans.current import CURRENT_CUSTOMERS_SQL, CURRENT_LINES_SQL, CURRENT_ORDERS_SQL, current_lines_in_place
 from strata.sources.tables import RawTables
 from strata.sources.warehouse import Warehouse, run_together
 
@@ -33,7 +33,8 @@ def refresh_silver(raw: RawTables, wh: Warehouse, run_ts, tables=SILVER_TABLES)
         "customer_silver": lambda: silver.refresh_customer_silver(
             raw.cust_accounts, raw.geo_nation, raw.geo_region, run_ts, wh.read("silver", "customer_silver")),
         "lineitem_silver": lambda: silver.refresh_lineitem_silver(
-            raw.order_line, raw.part_catalog, raw.supplier_accounts, run_ts, wh.read("silver", "lineitem_silver")),
+            raw.order_line, raw.part_catalog, raw.supplier_accounts, run_ts, wh.read("silver", "lineitem_silver"),
+            current_lines_in_place),
     }
     chosen = [name for name in SILVER_TABLES if name in tables]
     return _write_together(wh, "silver", {name: builders[name] for name in chosen})

@@ -5,8 +5,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from strata import schemas
+from strata.operators import key_filter
+from strata.operators.key_filter import split_by_keys
 from strata.operators.merge import marked_upsert, upsert, upsert_counts
 from strata.operators.versions import latest_versions, states_at
+from strata.plans.current import current_lines, current_lines_in_place
+from strata.sources.tables import RawTables
+from tests.support import data_dir
 
 T0 = dt.datetime(2025, 1, 1)
 T1 = dt.datetime(2025, 2, 1)
@@ -98,3 +104,24 @@ def test_changes_applied_to_first_state_give_second_state(spark):
         else:
             applied[r.o_orderkey] = tuple(r[c] for c in schemas.ORDER_NAMES)
     assert applied == after
+
+
+def test_only_rows_that_may_match_are_parted_for_a_join(spark, monkeypatch):
+    rows = spark.range(5000).selectExpr("if(id % 50 = 0, null, id div 2) k", "cast(id % 2 as int) n", "id")
+    wanted = spark.range(100).selectExpr("cast(id * 40 as int) k", "1L n")
+    touched, others = split_by_keys(rows, wanted, ["k", "n"])
+    hit = {r.id for r in rows.join(wanted, ["k", "n"]).collect()}
+    found, rest = ([r.id for r in part.collect()] for part in (touched, others))
+    assert hit and hit <= set(found) and len(found) < len(hit) + 10 and sorted(found + rest) == list(range(5000))
+    assert "hashpartitioning(k" not in others._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(key_filter, "MOST_KEYS", 99)
+    assert [part.count() for part in split_by_keys(rows, wanted, ["k", "n"])] == [5000, 0]
+
+
+def test_lines_exported_once_are_current_where_they_lie(spark):
+    stored = RawTables(spark, data_dir("sf0.01")).order_line
+    some = stored.orderBy("l_orderkey", "l_linenumber", "source_file").limit(300)
+    lines = stored.union(some).union(some.withColumn("l_linenumber", F.lit(None).cast(stored.schema["l_linenumber"].dataType)))
+    found, expected = (f(lines, schemas.LINE_NAMES) for f in (current_lines_in_place, current_lines))
+    assert found.count() == expected.count() and found.exceptAll(expected).count() == 0
