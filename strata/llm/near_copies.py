@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from strata.llm.components import components
 from strata.llm.storage import persist
 from strata.llm.words import Texts, grouped, mix, powers, signed, text_blocks, word_hashes
+from strata.operators.key_filter import split_by_keys
 
 SHINGLE = 5
 PERCENT = 80
@@ -244,7 +245,8 @@ def link_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     needed = f"floor(({percent} * n + 99) / 100)"
     matrix = persist(shared_shingles(texts, size, percent, max(cores, total // SHINGLES_A_SHARD + 1), whole=True), "matrix")
     matrix = persist(_possible(matrix, sets, needed), "matrix")
-    texts = texts.join(matrix.select("set_id").distinct(), "set_id")
+    # a few texts too many do no harm, while an exact join would shuffle them all
+    texts, _ = split_by_keys(texts, matrix.select("set_id").distinct(), ["set_id"])
 
     links = persist(neighbours(texts, size, percent), "links")
     clusters = components(links).select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
